@@ -17,6 +17,7 @@ from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def ratio(candidate: str, probe: str) -> float:
@@ -24,7 +25,7 @@ def ratio(candidate: str, probe: str) -> float:
     return SequenceMatcher(None, candidate, probe, autojunk=False).ratio()
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def similarity(candidate: pd.Series, probe: pd.Series) -> pd.Series:
     """Column-wise :func:`ratio`; NULL in, NULL out."""
     out = [None if (a is None or b is None) else ratio(a, b) for a, b in zip(candidate, probe)]

@@ -252,6 +252,26 @@ def transition_notifications(changed: DataFrame, actor: str, at: datetime) -> Da
                           ts_lit(at).alias("cree_le"), F.lit(actor).alias("cree_par"), F.lit(False).alias("envoyee"))
 
 
+def audit_from_note_stamps(notes: DataFrame) -> DataFrame:
+    """Backfill of the audit journal from the stamps the notes carry.
+
+    Creation (author and entry time, the number as new value), the last
+    modification and the deletion each give one event when stamped.
+    """
+    batch = "backfill"
+    rows = []
+    for event, who, when, field, after in [(CREATION, "saisie_par", "saisie_le", F.lit("numero_bl"), F.col("numero_bl")),
+                                           (MODIFICATION, "modifie_par", "modifie_le", F.lit(None), F.lit(None)),
+                                           (DELETION, "supprime_par", "supprime_le", F.lit(None), F.lit(None))]:
+        part = notes.where(F.col(when).isNotNull()).select(
+            event_key(F.lit(batch), F.col("id_bl"), F.lit(event), F.col(when)).alias("event_key"), "id_bl",
+            F.lit(event).alias("evenement"), field.cast("string").alias("champ"),
+            F.lit(None).cast("string").alias("valeur_avant"), after.cast("string").alias("valeur_apres"),
+            F.col(who).alias("modifie_par"), F.col(when).alias("modifie_le"))
+        rows.append(part)
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
 # ---------------------------------------------------------------------------
 # Constraints
 # ---------------------------------------------------------------------------

@@ -115,7 +115,11 @@ def erp_advices(messages: DataFrame, lines: DataFrame, purch: DataFrame) -> Data
     The latest message is chosen before the joins, so a number whose latest
     version has no line on a usable order gives no advice.
     """
-    latest = latest_edi_message(messages)
+    return advices_from_latest(latest_edi_message(messages), lines, purch)
+
+
+def advices_from_latest(latest: DataFrame, lines: DataFrame, purch: DataFrame) -> DataFrame:
+    """Advices from an already reduced latest-message table (``numero_bl, recid, ...``)."""
     supplier = (message_suppliers(lines, purch).groupBy("documentref")
                 .agg(F.min("supplier").alias("nom_fournisseur")))
     return latest.join(supplier, latest.recid == supplier.documentref, "inner").select(

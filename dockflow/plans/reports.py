@@ -234,7 +234,8 @@ def gaps_by_party(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_advices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One advice per exact (number, direction), the most recently issued."""
-    return R.dedupe_advices(_tables(spark, tables_dir).base_desadv)
+    return R.dedupe_advices(_tables(spark, tables_dir).base_desadv).select(
+        "numero_bl", "sens", "nom_fournisseur", "issuedatetime", "integrationdate", "statut_edi")
 
 
 def party_from_advice(spark: SparkSession, tables_dir: str) -> DataFrame:

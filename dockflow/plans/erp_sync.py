@@ -14,6 +14,7 @@ Re-running on the outputs of a run changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -137,12 +138,16 @@ def write_staging(spark: SparkSession, prepared: dict[str, DataFrame], root: str
     table entirely (the table is re-pointed at this run's files).
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    out = {}
-    for name, df in prepared.items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+        name, df = item
         path = f"{root}/{name}"
         df.write.mode("overwrite").option("path", path).saveAsTable(f"{database}.{name}")
-        out[name] = spark.read.schema(df.schema).parquet(path)
-    return out
+        return name, spark.read.schema(df.schema).parquet(path)
+
+    # The three snapshots are independent jobs; submitting them together keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=len(prepared)) as pool:
+        return dict(pool.map(write, prepared.items()))
 
 
 def staging_snapshot(spark: SparkSession, tables_dir: str, database: str = STAGING_DATABASE) -> DataFrame:
@@ -215,11 +220,13 @@ def run_sync(spark: SparkSession, erp: dict[str, DataFrame], parties: DataFrame,
              notes: DataFrame, run_time: datetime, folder: str, database: str = STAGING_DATABASE) -> SyncResult:
     """One synchronisation over already loaded tables; every output is written under ``folder``."""
     staged = write_staging(spark, prepared_tables(erp), f"{folder}/staging", database)
-    new_parties = materialize(
-        R.merge_parties(parties, staged["fournisseurs_erp"], staged["clients_erp"]), f"{folder}/base_tiers")
-    new_advices = materialize(R.merge_advices(advices, staged["desadv_achat_erp"]), f"{folder}/base_desadv")
-    merged = new_advices.drop("action")
-    new_notes = materialize(R.mark_reconciled(notes, merged, run_time), f"{folder}/suivi_bl")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        parties_job = pool.submit(materialize, R.merge_parties(parties, staged["fournisseurs_erp"],
+                                                               staged["clients_erp"]), f"{folder}/base_tiers")
+        new_advices = materialize(R.merge_advices(advices, staged["desadv_achat_erp"]), f"{folder}/base_desadv")
+        merged = new_advices.drop("action")
+        new_notes = materialize(R.mark_reconciled(notes, merged, run_time), f"{folder}/suivi_bl")
+        new_parties = parties_job.result()
     return SyncResult(new_parties, new_advices, new_notes, folder)
 
 

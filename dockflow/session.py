@@ -68,6 +68,8 @@ def work_root(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow.session import materialize, new_run_dir
 
@@ -27,3 +28,11 @@ class Workspace:
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         self._written += 1
         return materialize(df, f"{self.folder}/{self._written:03d}_{name}")
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Marks a written table of a few narrow columns for a broadcast join if it has at most ``most_rows`` rows.
+
+    Larger ones are left to a shuffled join, with the same result.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df

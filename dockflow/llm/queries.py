@@ -4,23 +4,56 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import exact_dedup, jaccard_join, packing, quality, secret_scan
+from dockflow.llm import (byte_bpe, chunk_dedup, exact_dedup, jaccard_join, packing, quality, repeated_strings,
+                          secret_scan, url_filter)
 from dockflow.llm.tables import read
 
+#: The longest of these that fits a page decides on it.
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
 
 def tokenizer_file(name: str) -> str:
     """A file of the folder named by TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _lengths(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier documents have already, and where, in bytes."""
+    found = chunk_dedup.repeated_passages(spark, read(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", _lengths("spans").alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"),
+                        F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["start"], s["end"])), ",")
+                        .alias("spans"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents have equal texts, and which of each group stays."""
     return exact_dedup.group_copies(spark, read(spark, folder, "documents"))
 
 
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed.  The pages that a rule fits are the labelled table of the classifier."""
+    pages = read(spark, folder, "pages")
+    host, path = url_filter.url_parts(F.col("url"))
+    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
+    labelled = urls.select("host", "path", (url_filter.fitting_rule(URL_RULES)["verdict"] == "block").alias("blocked"))
+    return url_filter.judge(urls, URL_RULES, url_filter.train(spark, labelled)).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
 def _of_kind(kind: str):
     return lambda span: span["kind"] == kind
 
@@ -52,3 +85,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return jaccard_join.link_similar(spark, read(spark, folder, "documents"), percent=85, size=4)
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the bytes that they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    ids = byte_bpe.encode(read(spark, folder, "documents"), ranks)
+    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                      F.sha2(byte_bpe.decimals("ids"), 256).alias("ids_sha256"),
+                      F.sha2(byte_bpe.decoded("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that earlier documents have."""
+    found = repeated_strings.remove_repeats(spark, read(spark, folder, "documents"))
+    removed = _lengths("spans")
+    return found.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -30,9 +30,9 @@ class Workspace:
         return materialize(df, f"{self.folder}/{self._written:03d}_{name}")
 
 
-def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
-    """Marks a written table of a few narrow columns for a broadcast join if it has at most ``most_rows`` rows.
+def broadcast_if_small(df: DataFrame, most: int = 2_000_000, weight: str = "1") -> DataFrame:
+    """Marks a written table for a broadcast join if its rows weigh at most ``most`` narrow values together.
 
     Larger ones are left to a shuffled join, with the same result.
     """
-    return F.broadcast(df) if df.count() <= most_rows else df
+    return F.broadcast(df) if (df.agg(F.sum(F.expr(weight))).first()[0] or 0) <= most else df

@@ -8,8 +8,10 @@ and equal windows have equal anchors.  Two questions then decide each window:
 1. Does an earlier document have the anchor with the same surroundings, as far
    as any window around it reaches?  Then all of the anchor's windows repeat.
 2. Else, if the anchor occurs with other surroundings, too: does an earlier
-   document have the window itself?  Only such windows are compared one by one,
-   and only those of the first document with the same surroundings.
+   document have the window itself?  An equal window has the anchor in common
+   and half of what a window adds to it, before or after.  Where another
+   document has such a half, the windows with it are compared one by one.  Only
+   the first document with the same surroundings takes part.
 
 Both rest on 64-bit hashes; no window is sampled or left out.
 
@@ -64,12 +66,24 @@ class Block:
         clipped = ((places - left) * self.size + right - places).astype(np.uint64)
         return places, self.hashes[chosen], text_hash.mix(around + clipped)
 
-    def windows(self, places: np.ndarray) -> np.ndarray:
-        """Whether each window has its anchor at one of ``places``."""
+    def halves(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the anchors in this block with half of the surroundings, and their places: 2 n before, 2 n + 1 after."""
+        half, hashes, found = (self.width - 1) // 2, [], []
+        places = places[(places >= self.begin) & (places < self.begin + len(self.hashes))]
+        for side, (left, right) in enumerate(((half, self.anchor), (0, self.anchor + half))):
+            inside = places[(places >= left) & (places + right <= self.end)]
+            at = inside - self.low
+            hashes.append(text_hash.range_hashes(self.sums, at - left, at + right) ^ np.uint64(side))
+            found.append(2 * inside + side)
+        return np.concatenate(hashes), np.concatenate(found)
+
+    def windows(self, places: np.ndarray, least: int = 0, most: int | None = None) -> np.ndarray:
+        """Whether each window has its anchor at one of ``places``, with ``least`` to ``most`` bytes before it."""
+        most = self.width - 1 if most is None else most
         places = places[(places >= self.begin) & (places < self.begin + len(self.hashes))] - self.begin
         at = np.full(len(self.hashes), _NONE)
         at[places] = self.hashes[places]
-        return _sliding(np.minimum, at, self.width) == self.least
+        return _sliding(np.minimum, at, most - least + 1)[least:least + len(self.least)] == self.least
 
     def window_hashes(self, chosen: np.ndarray) -> np.ndarray:
         starts = chosen + self.begin - self.low
@@ -144,16 +158,33 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, size: int = 50, anchor:
     def anchors_of(row: dict) -> Iterator[tuple[np.ndarray, ...]]:
         for block in _blocks(row["text"], size, anchor):
             places, hashes, around = block.anchors()
-            yield (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32), around.view(np.int64), places
+            yield *((h >> np.uint64(32)).astype(np.uint32).view(np.int32) for h in (hashes, around)), places
+
+    def halves_of(row: dict) -> Iterator[tuple[np.ndarray, ...]]:
+        for block in _blocks(row["text"], size, anchor):
+            hashes, places = block.halves(np.array(row["places"], np.int64))
+            yield hashes.view(np.int64), places
 
     def windows_of(row: dict) -> Iterator[tuple[np.ndarray, ...]]:
+        places, added = np.array(row["places"], np.int64), size - anchor
+        before, after = places[places % 2 == 0] // 2, places[places % 2 == 1] // 2
         for block in _blocks(row["text"], size, anchor):
-            chosen = np.flatnonzero(block.windows(np.array(row["places"], np.int64)))
+            chosen = np.flatnonzero(block.windows(before, least=added // 2)
+                                    | block.windows(after, most=added - added // 2))
             yield block.window_hashes(chosen).view(np.int64), chosen + block.begin
 
+    def look_up(places: DataFrame, of_row: Callable[[dict], Iterator[tuple[np.ndarray, ...]]]) -> DataFrame:
+        """Hashes around the places of each document, with the first and last document that has them."""
+        places = broadcast_if_small(places.where("size(places) > 0").select("doc_id", "places"), 10_000_000,
+                                    "size(places)")
+        group = Window.partitionBy("hash")
+        return docs.join(places, "doc_id").mapInArrow(
+            _rows({"hash": pa.int64(), "place": pa.int32()}, of_row), f"doc_id {key}, hash long, place int"
+        ).withColumns({"first": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)})
+
     found = docs.where("doc_id is not null").mapInArrow(
-        _rows({"anchor": pa.int32(), "around": pa.int64(), "place": pa.int32()}, anchors_of),
-        f"doc_id {key}, anchor int, around long, place int")
+        _rows({"anchor": pa.int32(), "around": pa.int32(), "place": pa.int32()}, anchors_of),
+        f"doc_id {key}, anchor int, around int, place int")
     same, alike = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
     found = work.keep(
         found.withColumns({"first": F.min("doc_id").over(alike), "least": F.min("around").over(same),
@@ -162,12 +193,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, size: int = 50, anchor:
         .groupBy("doc_id").agg(F.collect_list(F.when(F.col("repeats"), F.col("place"))).alias("anchors"),
                                F.collect_list(F.when(~F.col("repeats"), F.col("place"))).alias("places")), "anchors")
 
-    unsure = broadcast_if_small(found.where("size(places) > 0").select("doc_id", "places"), 10_000_000, "size(places)")
-    windows = docs.join(unsure, "doc_id").mapInArrow(
-        _rows({"window": pa.int64(), "place": pa.int32()}, windows_of), f"doc_id {key}, window long, place int")
-    windows = work.keep(windows.withColumn("first", F.min("doc_id").over(Window.partitionBy("window")))
-                        .where("doc_id > first").groupBy("doc_id").agg(F.collect_list("place").alias("windows")),
-                        "windows")
+    unsure = work.keep(look_up(found, halves_of).where("first < last").groupBy("doc_id")
+                       .agg(F.collect_list("place").alias("places")), "halves")
+    windows = work.keep(look_up(unsure, windows_of).where("doc_id > first").groupBy("doc_id")
+                        .agg(F.collect_list("place").alias("windows")), "windows")
     repeats = work.keep(found.where("size(anchors) > 0").select("doc_id", "anchors")
                         .join(windows, "doc_id", "full"), "repeats")
     repeats = broadcast_if_small(repeats, 10_000_000, "coalesce(size(anchors), 0) + coalesce(size(windows), 0)")

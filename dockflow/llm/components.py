@@ -36,5 +36,5 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
         if now == before:
             break
         before = now
-    return links.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.col("b").alias("component")) \
-        .union(links.select("b", "b").distinct())
+    smallest = links.select("b", "b").distinct()
+    return links.groupBy("a").agg(F.min("b")).union(smallest).toDF("node", "component")

@@ -87,16 +87,14 @@ def apply_diff(table: DataFrame, diff: DataFrame, keys: list[str], fixed: dict[s
     ``inserts`` counts on every row; callers validate before writing.
     """
     cols = [c for c in diff.columns if c != "change"]
-    norm = normalize_cells(table, cols, keep=[c for c in table.columns if c not in cols])
+    normal = normalize_cells(table.select(F.struct("*").alias("_row"), *cols), cols, keep=["_row"])
     deleted = diff.where(F.col("change") == "delete").select(*cols)
-    kept = norm.join(deleted, cols, "left_anti")
+    kept = normal.join(deleted, cols, "left_anti").select("_row.*")
     inserted = diff.where(F.col("change") == "insert").select(
         *[F.when(F.col(c) == "", F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) for c in cols])
     for c, v in (fixed or {}).items():
         inserted = inserted.withColumn(c, F.lit(v))
-    restored = kept.select(*[F.when(F.col(c) == "", F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
-                             if c in cols else F.col(c) for c in kept.columns])
-    new_table = restored.unionByName(inserted, allowMissingColumns=True)
+    new_table = kept.unionByName(inserted, allowMissingColumns=True)
     counts = diff.agg(C.count_if(F.col("change") == "delete").alias("deletes"),
                       C.count_if(F.col("change") == "insert").alias("inserts")).withColumn("_one", F.lit(1))
     return new_table.withColumn("_one", F.lit(1)).join(F.broadcast(counts), "_one").drop("_one")
@@ -111,12 +109,19 @@ def _text(c: Column) -> Column:
 
 
 def patch_clashes(notes: DataFrame, patches: DataFrame) -> DataFrame:
-    """Patches whose new number is used by another note, ignoring case; reason 'number_taken'."""
-    sets_number = F.array_contains("set_fields", "numero_bl")
-    p = patches.where(sets_number).select("id_bl", F.upper("numero_bl").alias("_key"))
-    others = notes.select(F.col("id_bl").alias("_other"), F.upper("numero_bl").alias("_key"))
-    clash = p.join(others, "_key").where(F.col("_other") != F.col("id_bl")).select("id_bl").distinct()
-    return clash.withColumn("reason", F.lit("number_taken"))
+    """Patches whose new number another note has or gets in the same batch, ignoring case; reason 'number_taken'.
+
+    A number that its note gives up in this batch still counts as taken, so
+    that rejecting one patch never makes another one wrong.  Of several notes
+    that ask for one free number, the smallest id gets it.
+    """
+    asked = patches.join(notes.select("id_bl"), "id_bl", "left_semi").where(
+        F.array_contains("set_fields", "numero_bl")).select("id_bl", F.upper("numero_bl").alias("_key"))
+    taken = notes.select(F.upper("numero_bl").alias("_key"), F.col("id_bl").alias("_owner"))
+    first = asked.groupBy("_key").agg(F.min("id_bl").alias("_first"))
+    clash = asked.join(first, "_key").join(taken, "_key", "left").where(
+        F.when(F.col("_owner").isNull(), F.col("_first") != F.col("id_bl")).otherwise(F.col("_owner") != F.col("id_bl")))
+    return clash.select("id_bl").distinct().withColumn("reason", F.lit("number_taken"))
 
 
 def update_notes(notes: DataFrame, patches: DataFrame, actor: str, at: datetime) -> tuple[DataFrame, DataFrame]:

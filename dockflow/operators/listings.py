@@ -16,6 +16,7 @@ from dockflow.functions import columns as C
 from dockflow.operators import filters as flt
 from dockflow.operators.analytics import page_counts
 from dockflow.operators.filters import NoteFilter
+from dockflow.session import materialize, new_run_dir
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id = partition index << 33 | row number in partition
 
@@ -23,20 +24,18 @@ _PARTITION_SHIFT = 33  # monotonically_increasing_id = partition index << 33 | r
 def numbered(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Sort ``df`` and number the rows 1..n in that order, distributed.
 
-    The sort range-partitions the rows; ``monotonically_increasing_id`` then
-    carries (partition, row-in-partition), and a per-partition count table of
-    at most ``spark.sql.shuffle.partitions`` rows turns them into global
-    positions through a broadcast join.
+    The sorted rows are written once with their partition and place in it.
+    Both the partitions' sizes and the rows are read from there: a second sort
+    could draw other boundaries between partitions.
     """
-    sorted_ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_ids = sorted_ids.withColumn("_pid", F.shiftright("_mid", _PARTITION_SHIFT)).withColumn(
-        "_local", F.col("_mid") - F.shiftleft(F.col("_pid"), _PARTITION_SHIFT))
-    sizes = sorted_ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
+    spark = df.sparkSession
+    placed = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    placed = materialize(placed, f"{new_run_dir(spark, 'numbered')}/sorted").withColumn(
+        "_pid", F.shiftright("_mid", _PARTITION_SHIFT))
+    offsets = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    out = sorted_ids.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
-    return out.drop("_mid", "_pid", "_local", "_offset")
+    position = F.col("_offset") + F.col("_mid") - F.shiftleft("_pid", _PARTITION_SHIFT) + 1
+    return placed.join(F.broadcast(offsets), "_pid").withColumn(name, position).drop("_mid", "_pid", "_offset")
 
 
 def search_order() -> list[Column]:
@@ -96,11 +95,9 @@ def note_history(audit: DataFrame, notes: DataFrame) -> DataFrame:
             .orderBy(F.col("modifie_le").desc_nulls_last(), F.col("id_bl"), F.col("event_key")))
 
 
-def pending_notifications(notifications: DataFrame, receipts: DataFrame | None = None, n: int = 100) -> DataFrame:
-    """Oldest unsent notifications, ranked 1..n; rows with a full receipt set are skipped."""
+def pending_notifications(notifications: DataFrame, n: int = 100) -> DataFrame:
+    """Oldest unsent notifications, ranked 1..n."""
     pending = notifications.where(~F.col("envoyee"))
-    if receipts is not None:
-        pending = pending.join(receipts.select(F.col("notification_id").alias("id")).distinct(), "id", "left_anti")
     order = [F.col("cree_le").asc(), F.col("id").asc()]
     top = pending.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "id", "type_notif",

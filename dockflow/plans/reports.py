@@ -81,7 +81,7 @@ def worst_suppliers(spark: SparkSession, tables_dir: str, as_of: date = REPORT_D
 def period_bounds(spark: SparkSession, tables_dir: str, as_of: date = REPORT_DAY,
                   choices: tuple[str, ...] = ("yesterday", "week_to_date")) -> DataFrame:
     """Notes tagged as in the chosen period (envelope of the choices) or the one before."""
-    current = flt.period_choice(as_of, list(choices))
+    current = flt.chosen_period(as_of, choices)
     return flt.period_bounds(_tables(spark, tables_dir).suivi_bl, current)
 
 
@@ -113,7 +113,7 @@ NUMBER_SEARCH = "bl_2026"
 
 
 def _june_search() -> NoteFilter:
-    return NoteFilter(numero=NUMBER_SEARCH, date_min=JUNE[0], date_max=JUNE[1])
+    return NoteFilter(number=NUMBER_SEARCH, period=flt.Period(*JUNE))
 
 
 def filter_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def note_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_notes(spark: SparkSession, tables_dir: str, page: int = 2, page_size: int = 50) -> DataFrame:
     """Page 2 of the live NOK receptions, newest entry first."""
     t = _tables(spark, tables_dir)
-    criteria = NoteFilter(types=[C.RECEPTION], statut=C.STATUS_NOK)
+    criteria = NoteFilter(types=[C.RECEPTION], status=C.STATUS_NOK)
     return L.search_notes(t.suivi_bl, criteria, page, page_size)
 
 
@@ -145,8 +145,8 @@ def note_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_advices(spark: SparkSession, tables_dir: str, manager: str = DEFAULT_MANAGER) -> DataFrame:
     """NOK purchase advices of May 2026 in a manager's portfolio."""
     t = _tables(spark, tables_dir)
-    criteria = AdviceFilter(sens=C.PURCHASE, gestionnaire=manager, date_min=date(2026, 5, 1),
-                            date_max=date(2026, 5, 31), statut_edi=C.EDI_NOK)
+    criteria = AdviceFilter(C.PURCHASE, flt.Period(date(2026, 5, 1), date(2026, 5, 31)), manager=manager,
+                            status=C.EDI_NOK)
     return flt.filter_advices(t.base_desadv, criteria, t.portefeuilles).select(
         "numero_bl", "nom_fournisseur", "sens", "issuedatetime", "integrationdate", "statut_edi")
 
@@ -154,7 +154,7 @@ def filter_advices(spark: SparkSession, tables_dir: str, manager: str = DEFAULT_
 def advice_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and NOK rate of the purchase advices integrated in June 2026."""
     t = _tables(spark, tables_dir)
-    return A.advice_stats(t.base_desadv, AdviceFilter(sens=C.PURCHASE, date_min=JUNE[0], date_max=JUNE[1]))
+    return A.advice_stats(t.base_desadv, AdviceFilter(C.PURCHASE, flt.Period(*JUNE)))
 
 
 def portfolio_scope(spark: SparkSession, tables_dir: str, manager: str = DEFAULT_MANAGER) -> DataFrame:
@@ -185,7 +185,7 @@ def sort_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pages_by_note(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered page ids of the live receptions dated in June 2026."""
     t = _tables(spark, tables_dir)
-    chosen = flt.filter_notes(t.suivi_bl, NoteFilter(types=[C.RECEPTION], date_min=JUNE[0], date_max=JUNE[1]))
+    chosen = flt.filter_notes(t.suivi_bl, NoteFilter(types=[C.RECEPTION], period=flt.Period(*JUNE)))
     return L.pages_by_note(chosen, t.pieces_jointes_bl)
 
 

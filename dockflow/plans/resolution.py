@@ -10,6 +10,7 @@ from dockflow.operators import access as AC
 from dockflow.operators import changes as CH
 from dockflow.operators import filters as flt
 from dockflow.operators import listings as L
+from dockflow.operators import extraction as X
 from dockflow.operators import matching as M
 from dockflow.operators import notify as N
 from dockflow.plans.reports import REPORT_DAY
@@ -19,7 +20,8 @@ from dockflow.sources.tables import Tables
 # Known docks of the site, in vocabulary order.
 DOCKS = ["Q01", "Q02", "Q03N", "Q07S", "QEXT"]
 # Dock used when a note names none and its party has no protocol dock.
-DEFAULT_DOCK = "Q01"
+KNOWN_DOCKS = [*DOCKS, "B15", "Q04"]
+DEFAULT_DOCK = "B15"
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -71,17 +73,11 @@ def match_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(F.col("key").alias("id"), "probe", "matched")
 
 
-def default_dock(spark: SparkSession, tables_dir: str, protocols: DataFrame | None = None) -> DataFrame:
-    """Dock of each note: given, else the party's protocol dock, else the default; NULL if unknown.
-
-    ``protocols`` (``nom_fournisseur, code_quai``) is the per-party protocol
-    table; without it every note without a dock gets the default dock.
-    """
+def default_dock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dock of each note: given, else the party's protocol dock, else the default; NULL if unknown."""
     t = _tables(spark, tables_dir)
-    if protocols is None:
-        protocols = spark.createDataFrame([], "nom_fournisseur string, code_quai string")
-    docks = spark.createDataFrame([(d,) for d in DOCKS], "code_quai string")
-    return M.default_dock(t.suivi_bl, protocols, docks, DEFAULT_DOCK)
+    docks = spark.createDataFrame([(d,) for d in KNOWN_DOCKS], "code_quai string")
+    return M.default_dock(t.suivi_bl, t.pla.select("nom_fournisseur", "code_quai"), docks, DEFAULT_DOCK)
 
 
 def view_permissions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,8 +100,8 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extraction_requests(spark: SparkSession, tables_dir: str, as_of=REPORT_DAY) -> DataFrame:
     """Per live reception of the month: first four non-empty pages and the party's recent numbers."""
     t = _tables(spark, tables_dir)
-    notes = flt.filter_notes(t.suivi_bl, flt.NoteFilter(types=[C.RECEPTION], date_min=as_of.replace(day=1),
-                                                        date_max=as_of)).select("id_bl", "nom_fournisseur")
+    notes = flt.filter_notes(t.suivi_bl, flt.NoteFilter(types=[C.RECEPTION], period=flt.month_to_date(as_of))).select(
+        "id_bl", "nom_fournisseur")
     pages = L.ordered_page_ids(t.pieces_jointes_bl.join(notes.select("id_bl"), "id_bl", "left_semi"),
                                non_empty_only=True).select("id_bl", F.slice("page_ids", 1, 4).alias("page_ids"))
     recent = M.recent_advices_per_party(t.base_desadv).where(F.col("sens") == C.PURCHASE)
@@ -127,3 +123,11 @@ def note_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit events of every note, newest first, from the journal backfilled off the notes' own stamps."""
     notes = _tables(spark, tables_dir).suivi_bl
     return L.note_history(CH.audit_from_note_stamps(notes), notes)
+
+
+def parse_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that the model read for each draft, one row per response kept, by what the call sent along."""
+    calls = F.array(*(F.struct(F.lit(name.removeprefix("reponse_")).alias("context"), F.col(name).alias("response"))
+                      for name in ("reponse_aucun", "reponse_liste_tiers", "reponse_tiers_et_bls")))
+    responses = _tables(spark, tables_dir).brouillons_bl.select("id_bl", F.inline(calls))
+    return X.parse_responses(responses).drop("response")

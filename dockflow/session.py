@@ -11,7 +11,6 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -82,10 +81,7 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, under the shared work folder."""
-    path = f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

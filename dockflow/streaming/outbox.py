@@ -1,10 +1,10 @@
 """The notification outbox: send pending notifications to every configured channel.
 
-A run takes the oldest unsent notifications, builds their two JSON bodies,
-and calls a caller-supplied sender once per (notification, channel) that has
-no successful receipt yet.  The calls run on the executors in
-``mapInPandas``; each receipt carries an idempotency key so a channel can
-drop a repeat.  A notification is marked sent only when every channel has
+A run takes all unsent notifications, builds their two JSON bodies, and calls a
+caller-supplied sender once per (notification, channel) that has no successful
+receipt yet.  The calls are spread over the executors; each receipt carries an
+idempotency key so a channel can drop a repeat.  Receipts are appended to one
+journal, which the next run reads.  A notification is marked sent only when every channel has
 answered 2xx; a failure affects that row and channel alone, and the next run
 retries only what failed.  Delivery is at least once.
 
@@ -19,11 +19,11 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators import changes as CH
-from dockflow.operators import listings as L
 from dockflow.operators import notify as N
 from dockflow.session import ensure_utc, materialize, new_run_dir
 from dockflow.sources.tables import Tables
@@ -51,56 +51,53 @@ class Channel:
     body: str = "card"
 
 
+def _status(sender: Sender, channel: str, body: str, key: str) -> int:
+    """The sender's answer; a call that raises has failed (status 0) and doesn't stop the others."""
+    try:
+        return int(sender(channel, body, key))
+    except Exception:
+        return 0
+
+
 def _send_partitions(sender: Sender) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            statuses = [int(sender(c, b, k)) for c, b, k in zip(pdf["channel"], pdf["body"], pdf["idempotency_key"])]
-            yield pd.DataFrame({
-                "notification_id": pdf["notification_id"].astype("int64"),
-                "channel": pdf["channel"],
-                "idempotency_key": pdf["idempotency_key"],
-                "status": pd.Series(statuses, dtype="int32"),
-                "ok": pd.Series([200 <= s < 300 for s in statuses], dtype="bool"),
-            })
+        for calls in batches:
+            status = pd.Series([_status(sender, *call) for call in zip(calls.channel, calls.body, calls.idempotency_key)],
+                               dtype="int32", index=calls.index)
+            yield calls.drop(columns="body").assign(status=status, ok=status.between(200, 299))
     return run
 
 
-def outbox_run(notifications: DataFrame, receipts: DataFrame | None, channels: list[Channel], sender: Sender,
-               folder: str, batch_size: int = 100) -> tuple[DataFrame, DataFrame]:
-    """One outbox run; returns (new receipts, per-notification outcome) read back from ``folder``.
+def read_receipts(spark: SparkSession, journal: str) -> DataFrame:
+    """All receipts so far; none before the first run."""
+    try:
+        return spark.read.schema(RECEIPT_SCHEMA).parquet(journal)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RECEIPT_SCHEMA)
 
-    Calls are materialised before anything depends on them, so a retried
-    downstream stage never calls the sender again.
-    """
+
+def outbox_run(notifications: DataFrame, channels: list[Channel], sender: Sender, journal: str) -> DataFrame:
+    """Send what is pending and append the receipts to ``journal``; returns the outcome per pending notification."""
     if not channels:
         raise ValueError("configure at least one channel")
-    ok_receipts = receipts.where("ok") if receipts is not None else None
-    fully_sent = None
-    if ok_receipts is not None:
-        fully_sent = (ok_receipts.groupBy(F.col("notification_id").alias("id"))
-                      .agg(F.countDistinct("channel").alias("_n")).where(F.col("_n") >= len(channels)).select("id"))
+    spark, names = notifications.sparkSession, [c.name for c in channels]
+    accepted = read_receipts(spark, journal).where(F.col("ok") & F.col("channel").isin(names)).select(
+        "notification_id", "channel")
+    targets = F.array(*(F.struct(F.lit(c.name).alias("channel"), F.lit(c.body).alias("kind")) for c in channels))
     pending = notifications.where(~F.col("envoyee"))
-    if fully_sent is not None:
-        pending = pending.join(fully_sent, "id", "left_anti")
-    batch = L.pending_notifications(pending, n=batch_size)
-    bodies = N.notification_payloads(batch)
-    targets = F.array(*[F.struct(F.lit(c.name).alias("channel"), F.lit(c.body).alias("body_kind"))
-                        for c in channels])
-    calls = bodies.select("*", F.inline(targets)).select(
-        F.col("id").alias("notification_id"), "channel",
-        F.when(F.col("body_kind") == "flat", F.col("flat")).otherwise(F.col("card")).alias("body"),
-        CH.event_key(F.col("id"), F.col("channel")).alias("idempotency_key"))
-    if ok_receipts is not None:
-        calls = calls.join(ok_receipts.select("notification_id", "channel"), ["notification_id", "channel"],
-                           "left_anti")
-    new_receipts = materialize(calls.mapInPandas(_send_partitions(sender), RECEIPT_SCHEMA), f"{folder}/receipts")
-    all_ok = new_receipts if ok_receipts is None else ok_receipts.select(*new_receipts.columns).unionByName(
-        new_receipts)
-    per_row = (all_ok.where("ok").groupBy("notification_id").agg(F.countDistinct("channel").alias("channels_ok")))
-    outcome = batch.select(F.col("id").alias("notification_id")).join(per_row, "notification_id", "left").select(
-        "notification_id", F.coalesce("channels_ok", F.lit(0)).cast("int").alias("channels_ok"),
-        (F.coalesce("channels_ok", F.lit(0)) >= len(channels)).alias("sent"))
-    return new_receipts, materialize(outcome, f"{folder}/outcome")
+    calls = N.notification_payloads(pending).select(F.col("id").alias("notification_id"), "card", "flat",
+                                                    F.inline(targets)).select(
+        "notification_id", "channel", CH.event_key(F.col("notification_id"), F.col("channel")).alias("idempotency_key"),
+        F.when(F.col("kind") == "flat", F.col("flat")).otherwise(F.col("card")).alias("body"))
+    calls = calls.join(accepted, ["notification_id", "channel"], "left_anti").repartition("notification_id")
+    calls.mapInPandas(_send_partitions(sender), RECEIPT_SCHEMA).write.mode("append").parquet(journal)
+    accepted = (read_receipts(spark, journal).where(F.col("ok") & F.col("channel").isin(names))
+                .groupBy("notification_id").agg(F.countDistinct("channel").cast("int").alias("channels_ok")))
+    return (pending.select(F.col("id").alias("notification_id")).join(accepted, "notification_id", "left")
+            .select("notification_id", F.coalesce("channels_ok", F.lit(0)).alias("channels_ok"))
+            .withColumn("sent", F.col("channels_ok") == len(channels)))
 
 
 def mark_sent(notifications: DataFrame, outcome: DataFrame) -> DataFrame:
@@ -113,13 +110,13 @@ def mark_sent(notifications: DataFrame, outcome: DataFrame) -> DataFrame:
 def stream_outbox(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One outbox run over a folder's notifications through two validation channels.
 
-    Returns the outcome per notification of the batch; the new receipts and
-    the updated outbox table are written under the run folder.
+    Returns the outcome of every pending notification; the updated outbox table
+    is written under the run folder, beside the journal of receipts.
     """
     ensure_utc(spark)
     folder = new_run_dir(spark, "stream_outbox")
     notifications = Tables(spark, sf_dir).notifications
     channels = [Channel("chat", "card"), Channel("webhook", "flat")]
-    _, outcome = outbox_run(notifications, None, channels, dry_run_sender, folder)
+    outcome = materialize(outbox_run(notifications, channels, dry_run_sender, f"{folder}/receipts"), f"{folder}/outcome")
     materialize(mark_sent(notifications, outcome), f"{folder}/notifications")
     return outcome

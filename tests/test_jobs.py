@@ -8,12 +8,14 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from dockflow import schemas
+from dockflow.operators import changes as CH
 from dockflow.operators import erp as E
+from dockflow.operators import listings as L
 from dockflow.plans import erp_sync
 from dockflow.session import new_run_dir
 from dockflow.sources.tables import Tables
 from dockflow.streaming.latest_messages import LatestMessageTable
-from dockflow.streaming.outbox import Channel, outbox_run
+from dockflow.streaming.outbox import Channel, outbox_run, read_receipts
 from tests.helpers import assert_same_rows
 
 
@@ -51,24 +53,44 @@ def test_stream_in_any_order_equals_batch(spark, data_dir):
     assert_same_rows(table.current().select(*expected.columns).collect(), expected.collect(), "latest")
 
 
-def test_outbox_retries_only_the_failed_channel(spark):
+def test_outbox_sends_everything_and_retries_only_what_failed(spark):
     # Made-up outbox rows for the test.
-    rows = [(i, "EDI_NOK_OK", f"BL-{i}", f"message {i}", datetime(2026, 7, 1, 8, i), "someone", False)
-            for i in range(1, 5)]
+    rows = [(i, "EDI_NOK_OK", f"BL-{i}", f"message {i}", datetime(2026, 7, 1, 8), "someone", False)
+            for i in range(1, 251)]
     notifications = spark.createDataFrame(rows, schemas.NOTIFICATIONS)
-    work = new_run_dir(spark, "outbox-test")
+    journal = f"{new_run_dir(spark, 'outbox-test')}/receipts"
+    channels = [Channel("chat", "card"), Channel("webhook", "flat")]
 
     def flaky(channel, body, key):
-        return 500 if channel == "webhook" and '"BL-2"' in body else 200
+        if channel == "webhook" and '"BL-2"' in body:
+            raise TimeoutError
+        return 500 if channel == "webhook" and '"BL-3"' in body else 200
 
-    channels = [Channel("chat", "card"), Channel("webhook", "flat")]
-    receipts, outcome = outbox_run(notifications, None, channels, flaky, f"{work}/run1")
-    sent = {r.notification_id: r.sent for r in outcome.collect()}
-    assert sent == {1: True, 2: False, 3: True, 4: True}
+    outcome = outbox_run(notifications, channels, flaky, journal).collect()
+    assert {r.notification_id for r in outcome if not r.sent} == {2, 3} and len(outcome) == 250
+
+    for run in range(2):
+        outcome = outbox_run(notifications, channels, lambda *call: 200, journal)
+        assert outcome.where("sent").count() == 250
+        assert read_receipts(spark, journal).count() == 502
+
+
+def test_numbered_rows_keep_their_places_with_further_columns(spark):
+    rows = spark.range(0, 1_000_000, numPartitions=7).select((F.col("id") * 7919 % 1_000_000).alias("k"),
+                                                             F.sha2(F.col("id").cast("string"), 256).alias("other"))
+    found = L.numbered(rows, [F.col("k").desc()])
+    assert found.where("position != 1000000 - k").count() == 0 and found.count() == 1_000_000
+
+
+def test_apply_diff_leaves_other_rows_alone(spark):
+    table = spark.createDataFrame([(" m1 ", "p1"), ("m2", "nan"), ("m3", "p3")], "code string, party string")
+    diff = spark.createDataFrame([("delete", "m3", "p3"), ("insert", "m4", "")], "change string, code string, party string")
+    rows = {(r.code, r.party) for r in CH.apply_diff(table, diff, ["code"]).collect()}
+    assert rows == {(" m1 ", "p1"), ("m2", "nan"), ("m4", None)}
 
-    def recording(channel, body, key):
-        return 200
 
-    receipts2, outcome2 = outbox_run(notifications, receipts, channels, recording, f"{work}/run2")
-    assert {r.notification_id: r.sent for r in outcome2.collect()} == {2: True}
-    assert receipts2.count() == 1 and receipts2.collect()[0].channel == "webhook"
+def test_two_patches_cannot_take_one_number(spark):
+    notes = spark.createDataFrame([("a", "N1"), ("b", "N2"), ("c", "N3")], "id_bl string, numero_bl string")
+    patches = spark.createDataFrame([("a", "n9", ["numero_bl"]), ("b", "N9", ["numero_bl"]), ("c", "n1", ["numero_bl"])],
+                                    "id_bl string, numero_bl string, set_fields array<string>")
+    assert {r.id_bl for r in CH.patch_clashes(notes, patches).collect()} == {"b", "c"}

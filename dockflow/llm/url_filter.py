@@ -48,9 +48,10 @@ def fitting_rule(rules: list[Rule]) -> Column:
     """The longest rule that fits columns ``host`` and ``path``, as a struct (rule, verdict)."""
     host, path = F.col("host"), F.col("path")
     longest_first = sorted(rules, key=lambda rule: -len(rule.text))
+    none = F.lit(None).cast("struct<rule: string, verdict: string>")
     return F.coalesce(*(F.when(((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path),
                                F.struct(F.lit(r.text).alias("rule"), F.lit(r.verdict).alias("verdict")))
-                        for r in longest_first))
+                        for r in longest_first), none)
 
 
 def character_grams(text: Column, size: int, mark: str) -> Column:
@@ -66,7 +67,8 @@ def _with_grams(urls: DataFrame) -> DataFrame:
                                                for name, mark in (("host", "h"), ("path", "p")) for size in (3, 4))))
 
 
-def train(spark: SparkSession, labelled: DataFrame, most: int = 20_000, features: int = 1 << 16) -> PipelineModel | None:
+def train(spark: SparkSession, labelled: DataFrame, most: int = 20_000,
+          features: int = 1 << 16) -> PipelineModel | None:
     """A classifier from rows (host, path, blocked); None if there are no rows."""
     rows = (labelled.select("host", "path", F.col("blocked").cast("double").alias("label")).where("label is not null")
             .orderBy(F.xxhash64("host", "path"), "host", "path", "label").limit(most))

@@ -83,8 +83,7 @@ def apply_diff(table: DataFrame, diff: DataFrame, keys: list[str], fixed: dict[s
     """Apply a snapshot difference: deleted rows go, inserted rows come in with '' stored as NULL.
 
     Rows outside the loaded snapshot are untouched; ``fixed`` columns take the
-    given values on inserted rows.  Returns the new table with ``deletes`` and
-    ``inserts`` counts on every row; callers validate before writing.
+    given values on inserted rows.  Callers validate before writing.
     """
     cols = [c for c in diff.columns if c != "change"]
     normal = normalize_cells(table.select(F.struct("*").alias("_row"), *cols), cols, keep=["_row"])
@@ -94,10 +93,14 @@ def apply_diff(table: DataFrame, diff: DataFrame, keys: list[str], fixed: dict[s
         *[F.when(F.col(c) == "", F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) for c in cols])
     for c, v in (fixed or {}).items():
         inserted = inserted.withColumn(c, F.lit(v))
-    new_table = kept.unionByName(inserted, allowMissingColumns=True)
+    return kept.unionByName(inserted, allowMissingColumns=True)
+
+
+def with_diff_counts(table: DataFrame, diff: DataFrame) -> DataFrame:
+    """The table with the number of ``deletes`` and ``inserts`` of the difference on every row."""
     counts = diff.agg(C.count_if(F.col("change") == "delete").alias("deletes"),
                       C.count_if(F.col("change") == "insert").alias("inserts")).withColumn("_one", F.lit(1))
-    return new_table.withColumn("_one", F.lit(1)).join(F.broadcast(counts), "_one").drop("_one")
+    return table.withColumn("_one", F.lit(1)).join(F.broadcast(counts), "_one").drop("_one")
 
 
 # ---------------------------------------------------------------------------
@@ -125,7 +128,7 @@ def patch_clashes(notes: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def update_notes(notes: DataFrame, patches: DataFrame, actor: str, at: datetime) -> tuple[DataFrame, DataFrame]:
-    """Apply field patches; returns (new notes with ``patched`` flag, rejected patches).
+    """Apply field patches; returns (new notes, rejected patches).
 
     ``patches`` has ``id_bl``, one column per patchable field and
     ``set_fields`` (array of the fields the patch sets), so "set to NULL"
@@ -152,7 +155,7 @@ def update_notes(notes: DataFrame, patches: DataFrame, actor: str, at: datetime)
             cols.append(F.when(patched, ts_lit(at)).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
-    return joined.select(*cols, patched.alias("patched")), rejected
+    return joined.select(*cols), rejected
 
 
 def audit_changes(notes: DataFrame, patches: DataFrame, actor: str, at: datetime, batch_id: str) -> DataFrame:
@@ -170,27 +173,24 @@ def audit_changes(notes: DataFrame, patches: DataFrame, actor: str, at: datetime
                                       F.col("e.after"), actor, at))
 
 
-def _batch_flag(notes: DataFrame, ids: DataFrame) -> DataFrame:
-    return notes.join(ids.select("id_bl").distinct().withColumn("_in", F.lit(True)), "id_bl", "left")
+def _set_in_batch(notes: DataFrame, ids: DataFrame, new: dict[str, Column], only: Column | None = None) -> DataFrame:
+    """All notes; those of the batch for which ``only`` holds take the values of ``new``."""
+    joined = notes.join(_batch(ids).withColumn("_in", F.lit(True)), "id_bl", "left")
+    hit = F.coalesce(F.col("_in") if only is None else F.col("_in") & only, F.lit(False))
+    return joined.select(*[F.when(hit, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c)
+                           for c in notes.columns])
+
+
+def _batch(ids: DataFrame) -> DataFrame:
+    return ids.select("id_bl").distinct()
 
 
 def soft_delete(notes: DataFrame, ids: DataFrame, actor: str, at: datetime, batch_id: str
                 ) -> tuple[DataFrame, DataFrame]:
     """Soft-delete a batch (pages are kept); already deleted notes are deleted and audited again."""
-    j = _batch_flag(notes, ids)
-    hit = F.coalesce(F.col("_in"), F.lit(False))
-    cols = []
-    for c in notes.columns:
-        if c == "est_supprime":
-            cols.append(F.when(hit, F.lit(True)).otherwise(F.col(c)).alias(c))
-        elif c == "supprime_par":
-            cols.append(F.when(hit, F.lit(actor)).otherwise(F.col(c)).alias(c))
-        elif c == "supprime_le":
-            cols.append(F.when(hit, ts_lit(at)).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    new = j.select(*cols, hit.alias("in_batch"))
-    audit = notes.join(ids.select("id_bl").distinct(), "id_bl", "left_semi").select(
+    new = _set_in_batch(notes, ids, {"est_supprime": F.lit(True), "supprime_par": F.lit(actor),
+                                     "supprime_le": ts_lit(at)})
+    audit = notes.join(_batch(ids), "id_bl", "left_semi").select(
         *audit_row(batch_id, F.col("id_bl"), DELETION, F.lit(None), F.lit(None), F.lit(None), actor, at))
     return new, audit
 
@@ -198,20 +198,9 @@ def soft_delete(notes: DataFrame, ids: DataFrame, actor: str, at: datetime, batc
 def restore_notes(notes: DataFrame, ids: DataFrame, actor: str, at: datetime, batch_id: str
                   ) -> tuple[DataFrame, DataFrame]:
     """Restore a batch: the flag is cleared, the modifier stamped, deletion stamps kept."""
-    j = _batch_flag(notes, ids)
-    hit = F.coalesce(F.col("_in"), F.lit(False))
-    cols = []
-    for c in notes.columns:
-        if c == "est_supprime":
-            cols.append(F.when(hit, F.lit(False)).otherwise(F.col(c)).alias(c))
-        elif c == "modifie_par":
-            cols.append(F.when(hit, F.lit(actor)).otherwise(F.col(c)).alias(c))
-        elif c == "modifie_le":
-            cols.append(F.when(hit, ts_lit(at)).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    new = j.select(*cols, hit.alias("in_batch"))
-    audit = notes.join(ids.select("id_bl").distinct(), "id_bl", "left_semi").select(
+    new = _set_in_batch(notes, ids, {"est_supprime": F.lit(False), "modifie_par": F.lit(actor),
+                                     "modifie_le": ts_lit(at)})
+    audit = notes.join(_batch(ids), "id_bl", "left_semi").select(
         *audit_row(batch_id, F.col("id_bl"), RESTORATION, F.lit(None), F.lit(None), F.lit(None), actor, at))
     return new, audit
 
@@ -220,25 +209,12 @@ def resolve_nok(notes: DataFrame, ids: DataFrame, actor: str, at: datetime, batc
                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Move the selected NOK notes to OK; others (NULL status included) are skipped.
 
-    Returns (new notes with ``changed`` flag, audit rows, the changed notes as
-    they were before the change).
+    Returns (new notes, audit rows, the changed notes as they were before the change).
     """
-    j = _batch_flag(notes, ids)
-    hit = F.coalesce(F.col("_in"), F.lit(False)) & (F.col("statut_bl") == C.STATUS_NOK)
-    hit = F.coalesce(hit, F.lit(False))
-    cols = []
-    for c in notes.columns:
-        if c == "statut_bl":
-            cols.append(F.when(hit, F.lit(C.STATUS_OK)).otherwise(F.col(c)).alias(c))
-        elif c == "modifie_par":
-            cols.append(F.when(hit, F.lit(actor)).otherwise(F.col(c)).alias(c))
-        elif c == "modifie_le":
-            cols.append(F.when(hit, ts_lit(at)).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    new = j.select(*cols, hit.alias("changed"))
-    before = (notes.join(ids.select("id_bl").distinct(), "id_bl", "left_semi")
-              .where(F.col("statut_bl") == C.STATUS_NOK))
+    nok = F.col("statut_bl") == C.STATUS_NOK
+    new = _set_in_batch(notes, ids, {"statut_bl": F.lit(C.STATUS_OK), "modifie_par": F.lit(actor),
+                                     "modifie_le": ts_lit(at)}, only=nok)
+    before = notes.join(_batch(ids), "id_bl", "left_semi").where(nok)
     audit = before.select(*audit_row(batch_id, F.col("id_bl"), MODIFICATION, F.lit("statut_bl"), F.col("statut_bl"),
                                      F.lit(C.STATUS_OK), actor, at))
     return new, audit, before

@@ -4,6 +4,10 @@ Every job takes the batch as a DataFrame, validates it, writes the results
 under a fresh folder and returns them read back from there.  Because
 outputs never overwrite inputs, a job that fails half way leaves the current
 tables intact and can be re-run with the same batch id.
+
+Audit rows and notifications go to the journals under ``journals``, which all
+runs share; by default they lie in the run's own folder.  Each event has a
+key, so a batch that is run again adds nothing to them.
 """
 
 from __future__ import annotations
@@ -25,64 +29,68 @@ from dockflow.session import SITE_TIME_ZONE, materialize, new_run_dir
 
 @dataclass(frozen=True)
 class ChangeResult:
-    """Outputs of a change job, read back from ``folder``."""
+    """What a change job wrote under ``folder``, and what it added to the journals.
+
+    ``table`` is the whole new note table and ``changed`` its rows that the batch changed.
+    """
 
     table: DataFrame
+    changed: DataFrame
     audit: DataFrame
     rejected: DataFrame | None = None
     notifications: DataFrame | None = None
     folder: str = ""
 
 
-def _folder(spark: SparkSession, job: str, folder: str | None) -> str:
-    return folder or new_run_dir(spark, job)
+def _finish(spark: SparkSession, out: str, journals: str | None, new: DataFrame, changed_ids: DataFrame,
+            audit: DataFrame, **more: DataFrame) -> ChangeResult:
+    """Write the new note table, then append the audit rows and, if given, the notifications."""
+    journals = journals or f"{out}/journals"
+    table = materialize(new, f"{out}/suivi_bl")
+    if "notifications" in more:
+        more["notifications"] = append_journal(spark, f"{journals}/notifications", more["notifications"])
+    return ChangeResult(table, table.join(changed_ids.select("id_bl"), "id_bl", "left_semi"),
+                        append_journal(spark, f"{journals}/audit_bl", audit), folder=out, **more)
 
 
 def patch_notes(spark: SparkSession, notes: DataFrame, patches: DataFrame, actor: str, at: datetime, batch_id: str,
-                folder: str | None = None) -> ChangeResult:
+                journals: str | None = None) -> ChangeResult:
     """Apply field patches: new note table, MODIFICATION audit rows, rejected patches with reasons."""
-    out = _folder(spark, "update_notes", folder)
+    out = new_run_dir(spark, "update_notes")
     new, rejected = CH.update_notes(notes, patches, actor, at)
     rejected = materialize(rejected, f"{out}/rejected")
     accepted = patches.join(rejected.select("id_bl"), "id_bl", "left_anti")
-    audit = materialize(CH.audit_changes(notes, accepted, actor, at, batch_id), f"{out}/audit_bl")
-    table = materialize(new, f"{out}/suivi_bl")
-    return ChangeResult(table, audit, rejected, folder=out)
+    return _finish(spark, out, journals, new, accepted, CH.audit_changes(notes, accepted, actor, at, batch_id),
+                   rejected=rejected)
 
 
 def delete_notes(spark: SparkSession, notes: DataFrame, ids: DataFrame, actor: str, at: datetime, batch_id: str,
-                 folder: str | None = None) -> ChangeResult:
+                 journals: str | None = None) -> ChangeResult:
     """Soft-delete a batch of notes: new note table and SUPPRESSION audit rows; pages are untouched."""
-    out = _folder(spark, "soft_delete", folder)
     new, audit = CH.soft_delete(notes, ids, actor, at, batch_id)
-    return ChangeResult(materialize(new, f"{out}/suivi_bl"), materialize(audit, f"{out}/audit_bl"), folder=out)
+    return _finish(spark, new_run_dir(spark, "soft_delete"), journals, new, ids, audit)
 
 
 def restore_notes(spark: SparkSession, notes: DataFrame, ids: DataFrame, actor: str, at: datetime, batch_id: str,
-                  folder: str | None = None) -> ChangeResult:
+                  journals: str | None = None) -> ChangeResult:
     """Restore a batch of notes: new note table and RESTAURATION audit rows."""
-    out = _folder(spark, "restore_notes", folder)
     new, audit = CH.restore_notes(notes, ids, actor, at, batch_id)
-    return ChangeResult(materialize(new, f"{out}/suivi_bl"), materialize(audit, f"{out}/audit_bl"), folder=out)
+    return _finish(spark, new_run_dir(spark, "restore_notes"), journals, new, ids, audit)
 
 
 def resolve_nok(spark: SparkSession, notes: DataFrame, ids: DataFrame, actor: str, at: datetime, batch_id: str,
-                folder: str | None = None) -> ChangeResult:
+                journals: str | None = None) -> ChangeResult:
     """Move selected NOK notes to OK: new note table, audit rows and outbox notifications."""
-    out = _folder(spark, "resolve_nok", folder)
     new, audit, before = CH.resolve_nok(notes, ids, actor, at, batch_id)
-    notes_out = materialize(new, f"{out}/suivi_bl")
-    audit_out = materialize(audit, f"{out}/audit_bl")
-    notif = materialize(CH.transition_notifications(before, actor, at).withColumn(
-        "event_key", CH.event_key(F.lit(batch_id), F.col("id_bl"), F.lit(CH.NOK_TO_OK))), f"{out}/notifications")
-    return ChangeResult(notes_out, audit_out, notifications=notif, folder=out)
+    sent = CH.transition_notifications(before, actor, at).withColumn(
+        "event_key", CH.event_key(F.lit(batch_id), F.col("id_bl"), F.lit(CH.NOK_TO_OK)))
+    return _finish(spark, new_run_dir(spark, "resolve_nok"), journals, new, before, audit, notifications=sent)
 
 
 def changed_count(result: ChangeResult) -> DataFrame:
     """The changed notes of a NOK -> OK run with the number of changes on every row."""
-    changed = result.table.where("changed")
-    count = changed.agg(F.count(F.lit(1)).alias("changed_count")).withColumn("_one", F.lit(1))
-    return (changed.select("id_bl", "statut_bl", "modifie_par", "modifie_le", F.lit(1).alias("_one"))
+    count = result.changed.agg(F.count(F.lit(1)).alias("changed_count")).withColumn("_one", F.lit(1))
+    return (result.changed.select("id_bl", "statut_bl", "modifie_par", "modifie_le", F.lit(1).alias("_one"))
             .join(F.broadcast(count), "_one").drop("_one"))
 
 
@@ -126,15 +134,16 @@ def validate_portfolios(table: DataFrame, parties: DataFrame) -> DataFrame:
     return bad_null.unionByName(dup).unionByName(fk)
 
 
-def apply_portfolio_diff(spark: SparkSession, portfolios: DataFrame, diff: DataFrame, parties: DataFrame,
-                         folder: str | None = None) -> DataFrame:
-    """Apply a validated portfolio diff; nothing is written when any resulting row breaks a rule."""
+def apply_portfolio_diff(spark: SparkSession, portfolios: DataFrame, diff: DataFrame, parties: DataFrame
+                         ) -> DataFrame:
+    """Apply a validated portfolio diff; nothing is written when any resulting row breaks a rule.
+
+    Returns the written table with the numbers of deletes and inserts on every row.
+    """
     new = CH.apply_diff(portfolios, diff, ["code_gestionnaire", "nom_fournisseur"])
-    table = new.select("code_gestionnaire", "nom_fournisseur")
-    if validate_portfolios(table, parties).limit(1).count() > 0:
+    if validate_portfolios(new.select("code_gestionnaire", "nom_fournisseur"), parties).limit(1).count() > 0:
         raise ValueError("the edited portfolio table breaks its constraints; nothing was written")
-    out = _folder(spark, "apply_diff", folder)
-    return materialize(new, f"{out}/portefeuilles")
+    return CH.with_diff_counts(materialize(new, f"{new_run_dir(spark, 'apply_diff')}/portefeuilles"), diff)
 
 
 # --- schema upgrades ----------------------------------------------------------------
@@ -153,49 +162,53 @@ def upgrade_schema(df: DataFrame, target: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def upgrade_notes(spark: SparkSession, old_notes: DataFrame, folder: str | None = None) -> DataFrame:
+def upgrade_notes(spark: SparkSession, old_notes: DataFrame) -> DataFrame:
     """Write an older note table in the current 18-column schema."""
-    out = _folder(spark, "schema_upgrade", folder)
-    return materialize(upgrade_schema(old_notes, schemas.NOTES), f"{out}/suivi_bl")
+    return materialize(upgrade_schema(old_notes, schemas.NOTES), f"{new_run_dir(spark, 'schema_upgrade')}/suivi_bl")
 
 
 # --- intake -----------------------------------------------------------------------
 
 @dataclass(frozen=True)
 class IntakeResult:
+    """Outcome of each draft, and the notes, pages and audit rows that the run added."""
+
     outcomes: DataFrame
     notes: DataFrame
     pages: DataFrame
     audit: DataFrame
     rejected: DataFrame
-    folder: str
 
 
 def run_intake(spark: SparkSession, drafts: DataFrame, draft_pages: DataFrame, notes: DataFrame, pages: DataFrame,
                roles: DataFrame | None, as_of: date, entry_time: datetime, batch_id: str,
-               site_time_zone: str = SITE_TIME_ZONE, folder: str | None = None) -> IntakeResult:
+               site_time_zone: str = SITE_TIME_ZONE, store: str | None = None) -> IntakeResult:
     """Screen drafts (author rights when ``roles`` is given, then rules) and create the valid ones.
 
-    Writes the note table with the created notes appended, the page table
-    with the new pages not stored yet, one CREATION audit row per note and
-    the rejected drafts with their reason.
+    Only new rows are written: created notes, their pages that are not stored
+    yet and one CREATION audit row per note are appended to the tables under
+    ``store``, which batches may share and which add to ``notes`` and
+    ``pages``.  A draft's own note from an earlier run of the batch doesn't
+    count as a clash, so that running a batch again gives the same outcomes
+    and adds nothing.
     """
-    out = _folder(spark, "intake", folder)
+    out = new_run_dir(spark, "intake")
+    store = store or out
+    others = notes.join(drafts.select(F.col("draft_id").alias("id_bl")), "id_bl", "left_anti")
     if roles is not None:
-        screened = IN.intake_outcomes(drafts, notes, AC.allowed_operations(roles), as_of)
+        screened = IN.intake_outcomes(drafts, others, AC.allowed_operations(roles), as_of)
     else:
-        screened = IN.validate_intake(drafts, notes, as_of).withColumn(
+        screened = IN.validate_intake(drafts, others, as_of).withColumn(
             "outcome", F.when(F.col("reject_reason").isNull(), F.lit("created")).otherwise(F.lit("rejected")))
     screened = materialize(screened, f"{out}/screened")
-    created = IN.create_notes(screened, entry_time, site_time_zone)
-    created = materialize(created, f"{out}/created")
-    new_notes = materialize(notes.unionByName(created), f"{out}/suivi_bl")
-    new_pages_batch = draft_pages.join(created.select(F.col("id_bl")), "id_bl", "left_semi")
-    to_store = new_pages_batch.join(IN.missing_pages(new_pages_batch.select("id_bl", "index_page"), pages),
-                                    ["id_bl", "index_page"], "left_semi")
-    new_pages = materialize(pages.unionByName(to_store.select(*pages.columns)), f"{out}/pieces_jointes_bl")
-    audit = materialize(IN.creation_audit(created, "saisie_par", entry_time, batch_id), f"{out}/audit_bl")
+    created = materialize(IN.create_notes(screened, entry_time, site_time_zone), f"{out}/created")
+    batch_pages = draft_pages.join(created.select("id_bl"), "id_bl", "left_semi")
+    new_notes = append_journal(spark, f"{store}/suivi_bl", created.join(notes.select("id_bl"), "id_bl", "left_anti"),
+                               key="id_bl")
+    new_pages = append_journal(spark, f"{store}/pieces_jointes_bl",
+                               IN.missing_pages(batch_pages, pages).select(*pages.columns), key="id_photo")
+    audit = append_journal(spark, f"{store}/audit_bl", IN.creation_audit(created, "saisie_par", entry_time, batch_id))
     rejected = materialize(screened.where(F.col("reject_reason").isNotNull())
                            .select("draft_id", "numero_bl", F.col("reject_reason").alias("reason")), f"{out}/rejected")
     outcomes = screened.select("draft_id", "outcome", F.col("reject_reason").alias("reason"))
-    return IntakeResult(outcomes, new_notes, new_pages, audit, rejected, out)
+    return IntakeResult(outcomes, new_notes, new_pages, audit, rejected)

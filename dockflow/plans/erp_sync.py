@@ -17,6 +17,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,40 +151,73 @@ def write_staging(spark: SparkSession, prepared: dict[str, DataFrame], root: str
         return dict(pool.map(write, prepared.items()))
 
 
+def staging_counts(staged: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each staging snapshot."""
+    return reduce(DataFrame.unionByName, [df.agg(F.count(F.lit(1)).alias("row_count"))
+                                          .select(F.lit(name).alias("table_name"), "row_count")
+                                          for name, df in staged.items()])
+
+
 def staging_snapshot(spark: SparkSession, tables_dir: str, database: str = STAGING_DATABASE) -> DataFrame:
     """Write the three staging snapshots and report their row counts."""
-    staged = write_staging(spark, prepared_tables(read_erp(spark, tables_dir)),
-                           new_run_dir(spark, "staging_snapshot"), database)
-    counts = None
-    for name, df in staged.items():
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    return staging_counts(write_staging(spark, prepared_tables(read_erp(spark, tables_dir)),
+                                        new_run_dir(spark, "staging_snapshot"), database))
 
 
 # --- merges -------------------------------------------------------------------
 
+# By table: the column in which its merge marks what happened to a row, and what a run reports of it.
+MARKS = {"base_tiers": "inserted", "base_desadv": "action", "suivi_bl": "newly_flagged"}
+COUNTS = {
+    "base_tiers": {"new_suppliers": "inserted and type_tiers = 'FOURNISSEUR'",
+                   "new_customers": "inserted and type_tiers = 'CLIENT'"},
+    "base_desadv": {"advices_inserted": "action = 'inserted'", "advices_updated": "action = 'updated'"},
+    "suivi_bl": {"notes_flagged": "newly_flagged"},
+}
+
+
+def write_merged(merged: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a merged table and read it back with its mark.
+
+    The mark names the subfolder of a row, so the files hold the columns of
+    the table alone and marked rows are counted without reading the others.
+    """
+    return materialize(merged, f"{folder}/{name}", partition_by=[MARKS[name]])
+
+
+def write_report(written: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write and return one row with what the merges of a run changed."""
+    counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                    [df.agg(*[F.count_if(F.expr(condition)).alias(count) for count, condition in COUNTS[name].items()])
+                     for name, df in written.items()])
+    return materialize(counts.agg(*[F.max(c).alias(c) for c in counts.columns]).coalesce(1), f"{folder}/report")
+
+
+def _merge_job(spark: SparkSession, job: str, name: str, merged: DataFrame) -> DataFrame:
+    folder = new_run_dir(spark, job)
+    written = write_merged(merged, folder, name)
+    write_report({name: written}, folder)
+    return written
+
+
 def merge_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New party table with the missing ERP labels; written, with ``inserted`` marking added rows."""
+    """New party table with the missing ERP labels, marked as ``inserted``; table and counts are written."""
     erp = read_erp(spark, tables_dir)
-    parties = Tables(spark, tables_dir).base_tiers
-    merged = R.merge_parties(parties, E.erp_suppliers(erp["purch_table"]), E.erp_customers(erp["sales_table"]))
-    return materialize(merged, f"{new_run_dir(spark, 'merge_parties')}/base_tiers")
+    return _merge_job(spark, "merge_parties", "base_tiers", R.merge_parties(
+        Tables(spark, tables_dir).base_tiers, E.erp_suppliers(erp["purch_table"]), E.erp_customers(erp["sales_table"])))
 
 
 def merge_advices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Advice table with the ERP advices merged in; written, with the action of each row."""
-    advices = Tables(spark, tables_dir).base_desadv
-    merged = R.merge_advices(advices, erp_advices(spark, tables_dir))
-    return materialize(merged, f"{new_run_dir(spark, 'merge_advices')}/base_desadv")
+    """Advice table with the ERP advices merged in and the action of each row; table and counts are written."""
+    return _merge_job(spark, "merge_advices", "base_desadv", R.merge_advices(
+        Tables(spark, tables_dir).base_desadv, erp_advices(spark, tables_dir)))
 
 
 def mark_reconciled(spark: SparkSession, tables_dir: str, run_time: datetime = SYNC_RUN_TIME) -> DataFrame:
-    """Flag notes that have an advice; the updated note table is written."""
+    """Flag notes that have an advice; the updated note table and the number of new flags are written."""
     t = Tables(spark, tables_dir)
     ensure_utc(spark)
-    flagged = materialize(R.mark_reconciled(t.suivi_bl, t.base_desadv, run_time),
-                          f"{new_run_dir(spark, 'mark_reconciled')}/suivi_bl")
+    flagged = _merge_job(spark, "mark_reconciled", "suivi_bl", R.mark_reconciled(t.suivi_bl, t.base_desadv, run_time))
     return flagged.select("id_bl", "desadv_rapproche", "desadv_rapproche_le", "newly_flagged")
 
 
@@ -191,43 +225,33 @@ def mark_reconciled(spark: SparkSession, tables_dir: str, run_time: datetime = S
 
 @dataclass(frozen=True)
 class SyncResult:
-    """Tables written by one sync run, read back from its folder."""
+    """Tables written by one sync run and its report, read back from its folder."""
 
     parties: DataFrame
     advices: DataFrame
     notes: DataFrame
+    report: DataFrame
     folder: str
 
-    def report(self) -> DataFrame:
-        """Counts of the run: new suppliers and customers, inserted and updated advices, flagged notes."""
-        p = self.parties.where("inserted").select(
-            (F.col("type_tiers") == "FOURNISSEUR").cast("int").alias("_s"),
-            (F.col("type_tiers") == "CLIENT").cast("int").alias("_c"),
-            F.lit(0).alias("_i"), F.lit(0).alias("_u"), F.lit(0).alias("_f"))
-        a = self.advices.where(F.col("action") != "unchanged").select(
-            F.lit(0).alias("_s"), F.lit(0).alias("_c"), (F.col("action") == "inserted").cast("int").alias("_i"),
-            (F.col("action") == "updated").cast("int").alias("_u"), F.lit(0).alias("_f"))
-        n = self.notes.where("newly_flagged").select(
-            F.lit(0).alias("_s"), F.lit(0).alias("_c"), F.lit(0).alias("_i"), F.lit(0).alias("_u"),
-            F.lit(1).alias("_f"))
-        agg = p.unionByName(a).unionByName(n).agg(*[F.sum(c).alias(c) for c in ["_s", "_c", "_i", "_u", "_f"]])
-        names = {"_s": "new_suppliers", "_c": "new_customers", "_i": "advices_inserted", "_u": "advices_updated",
-                 "_f": "notes_flagged"}
-        return agg.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(n) for c, n in names.items()])
-
 
 def run_sync(spark: SparkSession, erp: dict[str, DataFrame], parties: DataFrame, advices: DataFrame,
              notes: DataFrame, run_time: datetime, folder: str, database: str = STAGING_DATABASE) -> SyncResult:
-    """One synchronisation over already loaded tables; every output is written under ``folder``."""
+    """One synchronisation over already loaded tables; every output is written under ``folder``.
+
+    ``report`` counts inserted parties, merged advices and flagged notes,
+    ``staging_report`` the rows of the staging snapshots.
+    """
     staged = write_staging(spark, prepared_tables(erp), f"{folder}/staging", database)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        parties_job = pool.submit(materialize, R.merge_parties(parties, staged["fournisseurs_erp"],
-                                                               staged["clients_erp"]), f"{folder}/base_tiers")
-        new_advices = materialize(R.merge_advices(advices, staged["desadv_achat_erp"]), f"{folder}/base_desadv")
-        merged = new_advices.drop("action")
-        new_notes = materialize(R.mark_reconciled(notes, merged, run_time), f"{folder}/suivi_bl")
-        new_parties = parties_job.result()
-    return SyncResult(new_parties, new_advices, new_notes, folder)
+        side_jobs = [pool.submit(write_merged, R.merge_parties(parties, staged["fournisseurs_erp"],
+                                                               staged["clients_erp"]), folder, "base_tiers"),
+                     pool.submit(materialize, staging_counts(staged), f"{folder}/staging_report")]
+        new_advices = write_merged(R.merge_advices(advices, staged["desadv_achat_erp"]), folder, "base_desadv")
+        new_notes = write_merged(R.mark_reconciled(notes, new_advices, run_time), folder, "suivi_bl")
+        new_parties = [job.result() for job in side_jobs][0]
+    written = {"base_tiers": new_parties, "base_desadv": new_advices, "suivi_bl": new_notes}
+    report = write_report(written, folder)
+    return SyncResult(*[df.drop(MARKS[name]) for name, df in written.items()], report, folder)
 
 
 def sync_tables(spark: SparkSession, tables_dir: str, run_time: datetime = SYNC_RUN_TIME) -> SyncResult:
@@ -239,9 +263,9 @@ def sync_tables(spark: SparkSession, tables_dir: str, run_time: datetime = SYNC_
 
 def erp_sync(spark: SparkSession, tables_dir: str, run_time: datetime = SYNC_RUN_TIME) -> DataFrame:
     """The advice table after a daily synchronisation run."""
-    return sync_tables(spark, tables_dir, run_time).advices.drop("action")
+    return sync_tables(spark, tables_dir, run_time).advices
 
 
 def sync_report(spark: SparkSession, tables_dir: str, run_time: datetime = SYNC_RUN_TIME) -> DataFrame:
     """Counts reported by one daily synchronisation run."""
-    return sync_tables(spark, tables_dir, run_time).report()
+    return sync_tables(spark, tables_dir, run_time).report

@@ -10,18 +10,20 @@ named by the batch id.  So
 * a late message never displaces a newer one, whatever the arrival order;
 * there is no watermark: arbitrarily late messages still count;
 * progress lives in the stream checkpoint, so a stopped job restarts where it
-  stopped, and a replayed batch id whose snapshot is committed is skipped,
-  which makes the sink idempotent;
+  stopped, and a batch that is run again finds its committed snapshot, which
+  makes the sink idempotent;
 * ``availableNow`` processes everything that has landed, then stops.
 
 ``AdviceSync`` runs the rest of the daily synchronisation on each new
-snapshot: purchase advices from the latest messages, the advice merge, and
-the reconciliation flags.
+snapshot: new parties, purchase advices from the latest messages, the advice
+merge, and the reconciliation flags.  Each of its tables has committed batches
+of its own, so a job that stopped between two tables goes on with the second.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,10 +86,11 @@ class LatestMessageTable:
             return None
         return self.spark.read.parquet(batches[-1][1])
 
-    def fold(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """Fold one micro-batch into a new snapshot; a committed batch id is skipped."""
-        if any(b == batch_id for b, _ in committed_batches(self.spark, self.root)):
-            return None
+    def fold(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Fold one micro-batch into a new snapshot; a committed batch keeps the one it has."""
+        committed = dict(committed_batches(self.spark, self.root))
+        if batch_id in committed:
+            return self.spark.read.parquet(committed[batch_id])
         latest = E.latest_edi_message(batch)
         previous = self.current()
         combined = latest if previous is None else previous.select(*latest.columns).unionByName(latest)
@@ -101,7 +104,7 @@ class LatestMessageTable:
         """Process everything that has landed at ``source``, then stop."""
         def handle(batch: DataFrame, batch_id: int) -> None:
             snapshot = self.fold(batch, batch_id)
-            if snapshot is not None and on_snapshot is not None:
+            if on_snapshot is not None:
                 on_snapshot(snapshot, batch_id)
 
         query = (message_stream(self.spark, source, base_path, max_files_per_trigger).writeStream
@@ -129,53 +132,53 @@ def stream_latest_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 class AdviceSync:
-    """Keeps the advice table and the reconciliation flags current from a latest-message table.
+    """Keeps parties, advices and reconciliation flags current from a latest-message table.
 
-    Item lines, purchase orders and notes are read as tables; each new
-    latest-message snapshot gives the advices, which are merged into the
-    current advice table (status refreshed, new numbers inserted) and used to
-    flag newly reconciled notes.  Every state is a new folder named by batch.
+    ``erp`` holds the item lines and orders and ``tables`` the parties,
+    advices and notes to start from, by table name.  Each new latest-message
+    snapshot gives the advices, which are merged into the current advice table
+    (status refreshed, new numbers inserted) and used to flag newly reconciled
+    notes.  Every state is a new folder named by batch.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lines: DataFrame, purch: DataFrame, advices: DataFrame,
-                 notes: DataFrame, run_time: datetime):
+    def __init__(self, spark: SparkSession, root: str, erp: dict[str, DataFrame], tables: dict[str, DataFrame],
+                 run_time: datetime):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.lines, self.purch = lines, purch
-        self.base_advices, self.base_notes = advices, notes
+        self.erp, self.tables = erp, tables
         self.run_time = run_time
 
-    def _latest_state(self, name: str, default: DataFrame) -> DataFrame:
+    def current(self, name: str) -> DataFrame:
+        """Table ``name`` after the last committed batch."""
         batches = committed_batches(self.spark, f"{self.root}/{name}")
-        return self.spark.read.parquet(batches[-1][1]) if batches else default
-
-    def on_snapshot(self, latest: DataFrame, batch_id: int) -> None:
-        advices = self._latest_state("base_desadv", self.base_advices)
-        notes = self._latest_state("suivi_bl", self.base_notes)
-        source = E.advices_from_latest(latest, self.lines, self.purch)
-        merged = R.merge_advices(advices, source).drop("action")
-        tag = f"{batch_id:0{_SNAPSHOT_DIGITS}d}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(f"{self.root}/base_desadv/{tag}")
-        merged = self.spark.read.parquet(f"{self.root}/base_desadv/{tag}")
-        flagged = R.mark_reconciled(notes, merged, self.run_time).drop("newly_flagged")
-        flagged.write.mode("errorifexists").parquet(f"{self.root}/suivi_bl/{tag}")
+        return self.spark.read.parquet(batches[-1][1]) if batches else self.tables[name]
 
-    def advices(self) -> DataFrame:
-        return self._latest_state("base_desadv", self.base_advices)
+    def _advance(self, name: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge a batch into table ``name``, unless that is committed already."""
+        if batch_id not in dict(committed_batches(self.spark, f"{self.root}/{name}")):
+            merge(self.current(name)).select(*self.tables[name].columns).write.mode("errorifexists").parquet(
+                f"{self.root}/{name}/{batch_id:0{_SNAPSHOT_DIGITS}d}-{uuid.uuid4().hex}")
+        return self.current(name)
 
-    def notes(self) -> DataFrame:
-        return self._latest_state("suivi_bl", self.base_notes)
+    def on_snapshot(self, latest: DataFrame, batch_id: int) -> None:
+        erp = self.erp
+        self._advance("base_tiers", batch_id, lambda parties: R.merge_parties(
+            parties, E.erp_suppliers(erp["purch_table"]), E.erp_customers(erp["sales_table"])))
+        advices = self._advance("base_desadv", batch_id, lambda known: R.merge_advices(
+            known, E.advices_from_latest(latest, erp["siledi_item_line"], erp["purch_table"])))
+        self._advance("suivi_bl", batch_id, lambda notes: R.mark_reconciled(notes, advices, self.run_time))
 
 
 def stream_advice_sync(spark: SparkSession, sf_dir: str, run_time: datetime = datetime(2026, 7, 15, 5, 30)
                        ) -> DataFrame:
-    """Stream a folder's EDI messages into the latest-message table, advices and flags; return the advices."""
+    """Stream a folder's EDI messages into the latest-message table, parties, advices and flags; return the advices."""
     ensure_utc(spark)
     t = Tables(spark, sf_dir)
     folder = new_run_dir(spark, "stream_advice_sync")
-    sync = AdviceSync(spark, f"{folder}/state", t.siledi_item_line.select("documentref", "purchordernum"),
-                      t.purch_table, t.base_desadv, t.suivi_bl, run_time)
+    sync = AdviceSync(spark, f"{folder}/state", {name: getattr(t, name) for name in (
+        "siledi_item_line", "purch_table", "sales_table")}, {name: getattr(t, name) for name in (
+            "base_tiers", "base_desadv", "suivi_bl")}, run_time)
     table = LatestMessageTable(spark, f"{folder}/latest")
     table.run(f"{sf_dir.rstrip('/')}/siledimessage*.parquet", f"{folder}/checkpoint", base_path=sf_dir,
               on_snapshot=sync.on_snapshot)
-    return sync.advices()
+    return sync.current("base_desadv")

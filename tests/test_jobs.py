@@ -25,15 +25,18 @@ def test_second_sync_changes_nothing(spark, data_dir):
     t = Tables(spark, folder)
     first = erp_sync.run_sync(spark, erp, t.base_tiers, t.base_desadv, t.suivi_bl, erp_sync.SYNC_RUN_TIME,
                               new_run_dir(spark, "sync-test"))
-    second = erp_sync.run_sync(spark, erp, first.parties.drop("inserted"), first.advices.drop("action"),
-                               first.notes.drop("newly_flagged"), datetime(2026, 7, 16, 5, 30),
+    done = first.report.collect()[0]
+    assert done.new_suppliers + done.new_customers == first.parties.count() - t.base_tiers.count() > 0
+    assert done.advices_inserted == first.advices.count() - t.base_desadv.count() > 0
+    assert done.notes_flagged == (first.notes.where("desadv_rapproche").count()
+                                  - t.suivi_bl.where("desadv_rapproche").count()) > 0
+    second = erp_sync.run_sync(spark, erp, first.parties, first.advices, first.notes, datetime(2026, 7, 16, 5, 30),
                                new_run_dir(spark, "sync-test"))
-    report = second.report().collect()[0]
+    report = second.report.collect()[0]
     assert report.new_suppliers == 0 and report.new_customers == 0 and report.advices_inserted == 0
     assert report.notes_flagged == 0
-    assert_same_rows(second.advices.drop("action").collect(), first.advices.drop("action").collect(), "advices")
-    assert_same_rows(second.notes.drop("newly_flagged").collect(), first.notes.drop("newly_flagged").collect(),
-                     "notes")
+    assert_same_rows(second.advices.collect(), first.advices.collect(), "advices")
+    assert_same_rows(second.notes.collect(), first.notes.collect(), "notes")
 
 
 def test_stream_in_any_order_equals_batch(spark, data_dir):

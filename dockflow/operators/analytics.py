@@ -236,3 +236,30 @@ def operation_mix(notes: DataFrame) -> DataFrame:
     """Per operation type (NULL its own row): notes, NOK notes, deleted notes."""
     return notes.groupBy("type_operation").agg(F.count(F.lit(1)).alias("notes"), C.count_if(_nok_note()).alias("nok"),
                                                C.count_if(C.is_deleted()).alias("deleted"))
+
+
+#: Days of the week as delivery protocols name them, Monday first.
+WEEKDAYS = ["lundi", "mardi", "mercredi", "jeudi", "vendredi", "samedi", "dimanche"]
+
+
+def supplier_scorecard(notes: DataFrame, advices: DataFrame, protocols: DataFrame) -> DataFrame:
+    """Per supplier and month: receptions, failures, unannounced ones, protocol breaches, median delay after the advice.
+
+    The delay runs from the UTC day of the earliest issue among the advices of
+    the note's number.  Suppliers without a protocol can't breach it.
+    """
+    receptions = notes.where(C.is_live() & (F.col("type_operation") == C.RECEPTION) & F.col("date_reception").isNotNull()
+                             & F.col("nom_fournisseur").isNotNull()).select(
+        "nom_fournisseur", "date_reception", "quai_reception", "statut_bl", F.upper("numero_bl").alias("_key"))
+    announced = (advices.where(F.col("sens") == C.PURCHASE).groupBy(F.upper("numero_bl").alias("_key"))
+                 .agg(F.min("issuedatetime").alias("_issued"), F.lit(True).alias("_announced")))
+    agreed = protocols.select("nom_fournisseur", "code_quai", F.transform(
+        F.split("jours_livraison", ","), lambda day: F.lower(C.strip(day))).alias("_days"))
+    weekday = F.element_at(F.array(*map(F.lit, WEEKDAYS)), F.weekday("date_reception") + 1)
+    return (receptions.join(announced, "_key", "left").join(agreed, "nom_fournisseur", "left")
+            .groupBy("nom_fournisseur", F.trunc("date_reception", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("receptions"), C.count_if(_nok_note()).alias("nok"),
+                 C.count_if(F.col("_announced").isNull()).alias("unannounced"),
+                 C.count_if(~F.array_contains("_days", weekday)).alias("off_day"),
+                 C.count_if(F.col("quai_reception") != F.col("code_quai")).alias("off_dock"),
+                 F.median(F.datediff("date_reception", C.utc_date("_issued"))).alias("median_delay")))

@@ -11,7 +11,7 @@ the reconciliation flag reads them as sales (see ``columns``).
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,6 +71,39 @@ def gaps_by_party(notes: DataFrame, advices: DataFrame) -> DataFrame:
                  F.sum("a").cast("bigint").alias("advices_without_note")))
 
 
+def gap_repairs(notes: DataFrame, advices: DataFrame) -> DataFrame:
+    """Unmatched notes and advices whose numbers differ only in case, spaces and punctuation."""
+    def bare(number: str) -> F.Column:
+        return F.upper(F.regexp_replace(number, "[^A-Za-z0-9]", ""))
+
+    n = notes_without_advice(notes, advices).select(
+        "sens", "id_bl", F.col("numero_bl").alias("numero_note"), F.col("nom_fournisseur").alias("_party"),
+        bare("numero_bl").alias("_bare")).where("_bare != ''")
+    a = advices_without_note(notes, advices).select(
+        "sens", F.col("numero_bl").alias("numero_advice"), F.col("nom_fournisseur").alias("_advised"),
+        bare("numero_bl").alias("_bare")).where("_bare != ''")
+    return n.join(a, ["sens", "_bare"]).select(
+        "sens", "id_bl", "numero_note", "numero_advice",
+        F.coalesce(F.col("_party") == F.col("_advised"), F.lit(False)).alias("same_party"))
+
+
+def manager_gaps(notes: DataFrame, advices: DataFrame, portfolios: DataFrame, first: date, last: date) -> DataFrame:
+    """Each manager's unmatched notes and advices of a period, both days included.
+
+    Period and portfolio limit only what is reported: any advice or note
+    closes a gap.
+    """
+    n = notes_without_advice(notes, advices).select(
+        F.lit("note").alias("kind"), "sens", "numero_bl", "id_bl", "nom_fournisseur",
+        F.col("date_reception").alias("day"))
+    a = advices_without_note(notes, advices).select(
+        F.lit("advice").alias("kind"), "sens", "numero_bl", F.lit(None).cast("string").alias("id_bl"),
+        "nom_fournisseur", F.col("integrationdate").alias("day"))
+    gaps = n.unionByName(a).where(F.col("day").between(C.date_lit(first), C.date_lit(last)))
+    return (gaps.join(portfolios.select("code_gestionnaire", "nom_fournisseur").distinct(), "nom_fournisseur")
+            .select("code_gestionnaire", "kind", "sens", "numero_bl", "id_bl", "nom_fournisseur", "day"))
+
+
 def mark_reconciled(notes: DataFrame, advices: DataFrame, run_time: datetime) -> DataFrame:
     """Flag notes (deleted included) that have an advice of their direction; never clear a flag.
 

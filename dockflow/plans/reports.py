@@ -232,6 +232,24 @@ def gaps_by_party(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.gaps_by_party(t.suivi_bl, t.base_desadv)
 
 
+def gap_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmatched notes and advices that are probably one delivery, its number written in two ways."""
+    t = _tables(spark, tables_dir)
+    return R.gap_repairs(t.suivi_bl, t.base_desadv)
+
+
+def manager_gaps(spark: SparkSession, tables_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """Each manager's work list: the month's unmatched notes and advices of the suppliers in their portfolio."""
+    t = _tables(spark, tables_dir)
+    return R.manager_gaps(t.suivi_bl, t.base_desadv, t.portefeuilles, as_of.replace(day=1), as_of)
+
+
+def supplier_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures, unannounced deliveries, protocol breaches and delay of each supplier, month by month."""
+    t = _tables(spark, tables_dir)
+    return A.supplier_scorecard(t.suivi_bl, t.base_desadv, t.pla)
+
+
 def dedupe_advices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One advice per exact (number, direction), the most recently issued."""
     return R.dedupe_advices(_tables(spark, tables_dir).base_desadv).select(

@@ -80,6 +80,13 @@ def default_dock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.default_dock(t.suivi_bl, t.pla.select("nom_fournisseur", "code_quai"), docks, DEFAULT_DOCK)
 
 
+def primary_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest site address of each party; NULL for a party without sites."""
+    t = _tables(spark, tables_dir)
+    return t.base_tiers.select(F.col("name").alias("nom_fournisseur")).join(
+        M.primary_address(t.sites_logistiques), "nom_fournisseur", "left")
+
+
 def view_permissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Access level of every user on every administration view."""
     return AC.view_permissions(_tables(spark, tables_dir).roles_utilisateurs)
@@ -127,7 +134,5 @@ def note_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fields that the model read for each draft, one row per response kept, by what the call sent along."""
-    calls = F.array(*(F.struct(F.lit(name.removeprefix("reponse_")).alias("context"), F.col(name).alias("response"))
-                      for name in ("reponse_aucun", "reponse_liste_tiers", "reponse_tiers_et_bls")))
-    responses = _tables(spark, tables_dir).brouillons_bl.select("id_bl", F.inline(calls))
-    return X.parse_responses(responses).drop("response")
+    responses = X.recorded_responses(_tables(spark, tables_dir).brouillons_bl)
+    return X.parse_responses(responses).drop("response", "sens")

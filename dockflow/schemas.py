@@ -64,6 +64,18 @@ PURCHASE_ORDERS = _struct(("purchid", S), ("orderaccount", S), ("purchname", S),
 
 SALES_ORDERS = _struct(("salesid", S), ("custaccount", S), ("salesname", S), ("createddatetime", TS))
 
+PROTOCOLS = _struct(("nom_fournisseur", S), ("code_quai", S), ("jours_livraison", S), ("frequence_livraison", S))
+
+SITES = _struct(("entite", S), ("adresse", S))
+
+DRAFTS = _struct(
+    ("id_bl", S), ("type_operation", S), ("utilisateur", S), ("commence_le", TS), ("numero_bl", S),
+    ("date_reception", D), ("plage_horaire", S), ("nom_fournisseur", S), ("quai_reception", S), ("statut_bl", S),
+    ("comment_bl", S), ("reponse_aucun", S), ("reponse_liste_tiers", S), ("reponse_tiers_et_bls", S),
+)
+
+PAGE_FILES = _struct(("chemin", S), ("modifie_le", TS), ("contenu", T.BinaryType()))
+
 TABLES: dict[str, T.StructType] = {
     "suivi_bl": NOTES,
     "pieces_jointes_bl": PAGES,
@@ -73,6 +85,10 @@ TABLES: dict[str, T.StructType] = {
     "roles_utilisateurs": USER_ROLES,
     "notifications": NOTIFICATIONS,
     "qualite_extraction": EXTRACTION_QUALITY,
+    "pla": PROTOCOLS,
+    "sites_logistiques": SITES,
+    "brouillons_bl": DRAFTS,
+    "fichiers_pages": PAGE_FILES,
     "siledimessage": EDI_MESSAGES,
     "siledi_item_line": EDI_ITEM_LINES,
     "purch_table": PURCHASE_ORDERS,

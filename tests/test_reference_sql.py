@@ -14,7 +14,7 @@ from dockflow.plans.sql import ORACLES
 from tests.helpers import assert_same_rows
 
 TABLES = ["suivi_bl", "pieces_jointes_bl", "base_tiers", "base_desadv", "portefeuilles", "roles_utilisateurs",
-          "notifications", "qualite_extraction", "siledimessage", "siledi_item_line", "purch_table", "sales_table"]
+          "notifications", "qualite_extraction", "pla", "sites_logistiques", "siledimessage", "siledi_item_line", "purch_table", "sales_table"]
 
 
 def job(name: str):

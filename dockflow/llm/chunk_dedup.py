@@ -1,11 +1,17 @@
 """Finds passages that earlier documents have already, by content-defined chunks.
 
-A gear hash rolls over the bytes of a text and cuts it wherever the hash of
-the last few bytes has a certain form.  Cuts depend on the text nearby alone,
-so an insertion changes the chunks around it and leaves the later ones as they
-are.  Chunks are compared by digest.  The first occurrence, by id and place,
-stays.  Of the others, runs of neighbouring chunks with at least ``least``
-bytes together count as a repeated passage; shorter ones are common phrases.
+A gear hash rolls over the bytes of a text and cuts it wherever the hash is the
+least of some window of neighbours.  Cuts depend on the text nearby alone, so
+an insertion changes the chunks around it and leaves the later ones as they
+are.  Every window has a cut, so that no chunk is longer than a window.  Chunks
+are compared by digest.  The first occurrence, by id and place, stays.  Of the
+others, runs of neighbouring chunks with at least ``least`` bytes together count
+as a repeated passage; shorter ones are common phrases, unless they are the
+whole document.
+
+The whole chunks of a passage leave out less than a window and the bytes of one
+hash at its start, and less than a window at its end.  So every repeated passage
+of ``least`` + 108 bytes is found; of shorter ones, those with enough whole chunks.
 
 Defined results: null and empty texts have no chunks and no spans; repeated
 rows share an id and are one document; repetitions within a document count.
@@ -24,24 +30,28 @@ from pyspark.sql import functions as F
 from dockflow.llm import text_hash
 from dockflow.llm.tables import Workspace
 
-#: Bytes that decide on a cut, and the number of leading hash bits that must be zero: chunks have 32 bytes on average.
-_ROLL, _BITS = 16, 5
+#: Bytes in a hash, and hashes in a window: chunks have 24 bytes on average and 47 at most.
+_ROLL, _WINDOW = 16, 47
 _BLOCK = 1 << 20
 _GEAR = (text_hash.mix(np.arange(1000, 1256, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
 def cuts(data: np.ndarray) -> np.ndarray:
     """The ends of the chunks of a text."""
-    found = []
+    found, edge = [], np.zeros(_WINDOW - 1, np.uint32)
     for begin in range(0, len(data), _BLOCK):
-        first = max(0, begin - _ROLL)
-        rolled, span = _GEAR[data[first:begin + _BLOCK]], 1
+        low = max(0, begin - _WINDOW + 1)
+        first = max(0, low - _ROLL)
+        rolled, span = _GEAR[data[first:begin + _BLOCK + _WINDOW - 1]], 1
         while span < _ROLL:
             later = rolled.copy()
             later[span:] += rolled[:-span] << np.uint32(span)
             rolled, span = later, 2 * span
-        ends = np.flatnonzero(rolled[begin - first:] << np.uint32(_ROLL - _BITS) >> np.uint32(32 - _BITS) == 0)
-        found.append(ends + begin + 1)
+        rolled = rolled[low - first:]
+        if len(rolled) >= _WINDOW:
+            least = np.concatenate((edge, text_hash.sliding(np.minimum, rolled, _WINDOW), edge))
+            ends = np.flatnonzero(text_hash.sliding(np.maximum, least, _WINDOW) == rolled) + low
+            found.append(ends[(ends >= begin) & (ends < begin + _BLOCK)] + 1)
     ends = np.concatenate(found) if found else np.empty(0, np.int64)
     return ends if len(data) == 0 or (len(ends) and ends[-1] == len(data)) else np.append(ends, len(data))
 
@@ -79,7 +89,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _passages(least: int):
-    """Joins neighbouring chunks and drops short runs."""
+    """Joins neighbouring chunks and drops short runs, except at the start, where they may be the whole text."""
     @F.pandas_udf("array<struct<start: long, end: long>>")
     def run(chunks: pd.Series) -> pd.Series:
         found = []
@@ -87,12 +97,12 @@ def _passages(least: int):
             spans = np.array(sorted({(c["start"], c["end"]) for c in row}), np.int64).reshape(-1, 2)
             apart = np.flatnonzero(spans[1:, 0] != spans[:-1, 1])
             starts, ends = spans[np.append(0, apart + 1), 0], spans[np.append(apart, len(spans) - 1), 1]
-            found.append([{"start": int(a), "end": int(b)} for a, b in zip(starts, ends) if b - a >= least])
+            found.append([{"start": int(a), "end": int(b)} for a, b in zip(starts, ends) if b - a >= least or a == 0])
         return pd.Series(found)
     return run
 
 
-def repeated_passages(spark: SparkSession, docs: DataFrame, least: int = 128, id: str = "doc_id",
+def repeated_passages(spark: SparkSession, docs: DataFrame, least: int = 64, id: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """Per document its bytes and the spans, in bytes, of the passages that occur earlier."""
     work = Workspace(spark, "chunk_dedup")
@@ -107,4 +117,6 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, least: int = 128, id
                .select("doc_id", _passages(least)("chunks").alias("spans")))
     repeats = work.keep(repeats.where("size(spans) > 0"), "repeats")
     return (docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-            .join(repeats, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array())))
+            .join(repeats, "doc_id", "left")
+            .withColumn("spans", F.filter(F.coalesce("spans", F.array()), lambda s: (s["end"] - s["start"] >= least)
+                                          | (s["end"] - s["start"] == F.col("n_bytes")))))

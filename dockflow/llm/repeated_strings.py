@@ -36,14 +36,6 @@ _BLOCK = 1 << 20
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The least or greatest of every ``width`` neighbours."""
-    found, span = values, 1
-    while 2 * span <= width:
-        found, span = best(found[:-span], found[span:]), 2 * span
-    return best(found[:len(values) - width + 1], found[width - span:])
-
-
 class Block:
     """The windows that start in a part of a text, and what surrounds them."""
 
@@ -54,12 +46,12 @@ class Block:
         self.sums = text_hash.prefix_sums(part)
         starts = np.arange(begin - self.low, min(len(part) - anchor + 1, begin - self.low + _BLOCK + self.width - 1))
         self.hashes = text_hash.range_hashes(self.sums, starts, starts + anchor)
-        self.least = _sliding(np.minimum, self.hashes, self.width)
+        self.least = text_hash.sliding(np.minimum, self.hashes, self.width)
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Places of the anchors, their hashes and those of their surroundings."""
         edge = np.zeros(self.width - 1, np.uint64)
-        chosen = np.flatnonzero(_sliding(np.maximum, np.concatenate((edge, self.least, edge)), self.width) == self.hashes)
+        chosen = np.flatnonzero(text_hash.sliding(np.maximum, np.concatenate((edge, self.least, edge)), self.width) == self.hashes)
         places = chosen + self.begin
         left, right = np.maximum(0, places - self.width + 1), np.minimum(self.end, places + self.size)
         around = text_hash.range_hashes(self.sums, left - self.low, right - self.low)
@@ -83,7 +75,7 @@ class Block:
         places = places[(places >= self.begin) & (places < self.begin + len(self.hashes))] - self.begin
         at = np.full(len(self.hashes), _NONE)
         at[places] = self.hashes[places]
-        return _sliding(np.minimum, at, most - least + 1)[least:least + len(self.least)] == self.least
+        return text_hash.sliding(np.minimum, at, most - least + 1)[least:least + len(self.least)] == self.least
 
     def window_hashes(self, chosen: np.ndarray) -> np.ndarray:
         starts = chosen + self.begin - self.low

@@ -76,3 +76,11 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         run = run * np.uint64(_MULTIPLIER) + words[k:k + n]
     return mix(run)
+
+
+def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest of every ``width`` neighbours."""
+    found, span = values, 1
+    while 2 * span <= width:
+        found, span = best(found[:-span], found[span:]), 2 * span
+    return best(found[:len(values) - width + 1], found[width - span:])

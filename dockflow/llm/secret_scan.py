@@ -1,11 +1,12 @@
 """Finds credentials in texts by their form and by the randomness of their characters.
 
 Three base patterns find assigned values, access keys and long hex strings.
-Beyond them, every run of key characters is a candidate: a window of fixed
-width slides over it, and its Shannon entropy is kept up to date from the
-counts of the character that comes in and the one that goes out.  A candidate
-whose best window exceeds the limit of its character class is a secret, unless
-an allow-list pattern explains it.  Everything is built from SQL functions.
+In what they leave, every run of key characters is a candidate; the parts of
+paths and assignments are candidates of their own where they are long enough.
+A window of fixed width slides over a candidate, and its Shannon entropy is kept
+up to date from the counts of the character that comes in and the one that goes
+out.  A candidate whose best window exceeds the limit is a secret, unless an
+allow-list pattern explains it.  Everything is built from SQL functions.
 
 Defined results: a null text counts as empty and has no spans; repeated rows
 have the same spans; positions are code points, ends exclusive.
@@ -31,7 +32,12 @@ BASE = {
 WINDOW = 24
 #: Bits per character that a window of random characters of the class exceeds and ordinary words don't.
 HEX_LIMIT, KEY_LIMIT = 3.2, 4.1
-CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
+#: A long part between '/' and '=', with neighbours that look like pieces of the same base64 key.
+_PIECE = r"(?=[a-z0-9+]*[A-Z])(?=[A-Z0-9+]*[a-z])(?=[A-Za-z+]*[0-9])[A-Za-z0-9+]{1,23}"
+PART = (rf"(?<![A-Za-z0-9+_-])(?:{_PIECE}/){{0,9}}[A-Za-z0-9+_-]{{24,}}+"
+        rf"(?:/{_PIECE}(?![A-Za-z0-9+_-])){{0,9}}={{0,2}}")
+#: What is left between the long parts.
+REST = r"[A-Za-z0-9+/_=-]{24,}"
 HEX_ONLY = r"^[0-9A-Fa-f]+$"
 
 #: Candidates that are no secrets: without a digit or without a letter, UUIDs, placeholders, paths of words.
@@ -39,8 +45,8 @@ ALLOWED = [
     r"^[^0-9]*$",
     r"^[^A-Za-z]*$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"(?i)example|sample|placeholder|x{6}|0123456789|abcdefgh",
-    r"^[A-Za-z0-9]{0,12}([/_=-]+[A-Za-z0-9]{0,12})+$",
+    r"(?i)(?<![a-z0-9])(?=[a-z0-9]{16})[a-z0-9]*(example|sample|placeholder)|x{6}|0123456789|abcdefgh",
+    r"^(?!.*[A-Za-z0-9]{13})[A-Za-z0-9]*[/_=-][A-Za-z0-9/_=-]*$",
 ]
 
 #: What one more copy of a character adds to the sum of n * log2(n) over the counts n of a window.
@@ -97,18 +103,38 @@ def _holding(matches: Column, holds: Callable[[Column], Column]) -> Column:
     return F.filter(matches, lambda m: holds(m["value"]))
 
 
+def _replaced(text: Column, spans: str, mark: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``mark`` in place of each span; it gets the end of the spans before, and the span."""
+    def cut(s: Column, span: Column) -> Column:
+        between = F.substring(text, s["at"] + 1, F.greatest(span["start"] - s["at"], F.lit(0)))
+        return F.struct(F.greatest(s["at"], span["end"]).alias("at"),
+                        F.concat(s["text"], between, mark(s["at"], span)).alias("text"))
+
+    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut, lambda s: F.concat(
+        s["text"], F.substring(text, s["at"] + 1, F.char_length(text))))
+
+
 def _spans(rows: DataFrame) -> DataFrame:
     """Columns ``base`` and ``spans``, sorted arrays of structs (start, rank, kind, end), for column ``text``."""
     def ranked(kind: str, rank: int) -> Column:
         return F.transform(kind, lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"),
                                                     F.lit(kind).alias("kind"), m["end"].alias("end")))
 
+    def blank(at: Column, span: Column) -> Column:
+        return F.repeat(F.lit(" "), span["end"] - F.greatest(at, span["start"]))
+
+    def without(text: Column, spans: str) -> Column:
+        """The text with blanks in place of the spans, so that places stay the same."""
+        return F.when(F.size(spans) > 0, _replaced(text, spans, blank)).otherwise(text)
+
     text = F.col("text")
     return (rows.withColumns({kind: _holding(_matches(text, pattern), holds)
-                              for kind, (pattern, holds) in BASE.items()} | {"entropy": _matches(text, CANDIDATE)})
+                              for kind, (pattern, holds) in BASE.items()})
             .withColumn("base", F.array_sort(F.concat(*(ranked(kind, k) for k, kind in enumerate(BASE)))))
-            .withColumn("entropy", F.filter("entropy", lambda m: ~F.exists(
-                "base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])) & _random(m["value"])))
+            .withColumn("left", without(text, "base"))
+            .withColumn("parts", _matches(F.col("left"), PART))
+            .withColumn("rest", _matches(without(F.col("left"), "parts"), REST))
+            .withColumn("entropy", _holding(F.concat("parts", "rest"), _random))
             .withColumn("spans", F.array_sort(F.concat("base", ranked("entropy", len(BASE))))))
 
 
@@ -126,18 +152,12 @@ def listed(spans: Column | str) -> Column:
 def redact(docs: DataFrame, text: str = "text", length: str | None = "n_chars",
            mark: str = "[secret]") -> DataFrame:
     """The documents with every secret replaced by ``mark``; column ``length``, if present, follows the new text."""
-    whole = F.col("text")
-
-    def cut(s: Column, span: Column) -> Column:
-        """Add the text before a span and the mark; spans that overlap share one mark."""
-        added = F.concat(s["text"], F.substring(whole, s["at"] + 1, span["start"] - s["at"]), F.lit(mark))
-        return F.struct(F.greatest(s["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= s["at"], added).otherwise(s["text"]).alias("text"))
+    def marked(at: Column, span: Column) -> Column:
+        """Spans that overlap share one mark."""
+        return F.when(span["start"] >= at, F.lit(mark)).otherwise("")
 
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut, lambda s: F.concat(
-        s["text"], F.substring(whole, s["at"] + 1, F.char_length(whole))))
     found = (_spans(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
-             .withColumn("clean", F.when(F.size("spans") > 0, clean)))
+             .withColumn("clean", F.when(F.size("spans") > 0, _replaced(F.col("text"), "spans", marked))))
     new = {text: F.coalesce("clean", f"row.{text}")}
     if length in docs.columns:
         new[length] = F.coalesce(F.char_length("clean").cast(docs.schema[length].dataType), f"row.{length}")

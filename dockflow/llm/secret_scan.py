@@ -5,7 +5,7 @@ In what they leave, every run of key characters is a candidate; the parts of
 paths and assignments are candidates of their own where they are long enough.
 A window of fixed width slides over a candidate, and its Shannon entropy is kept
 up to date from the counts of the character that comes in and the one that goes
-out.  A candidate whose best window exceeds the limit is a secret, unless an
+out.  A candidate whose best window exceeds the limit of its alphabet is a secret, unless an
 allow-list pattern explains it.  Everything is built from SQL functions.
 
 Defined results: a null text counts as empty and has no spans; repeated rows
@@ -30,19 +30,27 @@ BASE = {
 }
 
 WINDOW = 24
-#: Bits per character that a window of random characters of the class exceeds and ordinary words don't.
-HEX_LIMIT, KEY_LIMIT = 3.2, 4.1
+#: Bits per character by alphabet, for candidates of less than 32, less than 40 and more characters.  The best window of
+#: 99 % of random keys exceeds them; longer keys have more windows to choose from.
+LIMITS = [
+    (r"^[0-9A-Fa-f]+$", (3.05, 3.22, 3.3)),
+    (r"^([a-z2-7]+|[A-Z2-7]+)$", (3.55, 3.68, 3.8)),
+    (r"^([a-z0-9]+|[A-Z0-9]+)$", (3.6, 3.8, 3.85)),
+    (r"^(?=.*[a-z])(?=.*[A-Z])", (3.88, 4.02, 4.1)),
+]
+#: For words and keys of one case that are joined by other characters; their long parts are judged by alphabet, too.
+JOINED_LIMIT = 4.1
 #: A long part between '/' and '=', with neighbours that look like pieces of the same base64 key.
 _PIECE = r"(?=[a-z0-9+]*[A-Z])(?=[A-Z0-9+]*[a-z])(?=[A-Za-z+]*[0-9])[A-Za-z0-9+]{1,23}"
 PART = (rf"(?<![A-Za-z0-9+_-])(?:{_PIECE}/){{0,9}}[A-Za-z0-9+_-]{{24,}}+"
         rf"(?:/{_PIECE}(?![A-Za-z0-9+_-])){{0,9}}={{0,2}}")
 #: What is left between the long parts.
 REST = r"[A-Za-z0-9+/_=-]{24,}"
-HEX_ONLY = r"^[0-9A-Fa-f]+$"
 
-#: Candidates that are no secrets: without a digit or without a letter, UUIDs, placeholders, paths of words.
+#: Candidates that are no secrets: without a digit or without a letter, words with a number, UUIDs, placeholders, paths of words.
 ALLOWED = [
     r"^[^0-9]*$",
+    r"^[A-Za-z]+[0-9]{1,4}$",
     r"^[^A-Za-z]*$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"(?i)(?<![a-z0-9])(?=[a-z0-9]{16})[a-z0-9]*(example|sample|placeholder)|x{6}|0123456789|abcdefgh",
@@ -91,14 +99,23 @@ def window_entropy(value: Column) -> Column:
                        lambda s: math.log2(WINDOW) - F.least(s["least"], s["sum"]) / WINDOW)
 
 
-def _random(value: Column) -> Column:
+def _exceeds(value: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
-    limit = F.when(value.rlike(HEX_ONLY), HEX_LIMIT).otherwise(KEY_LIMIT)
+    size, limit = F.char_length(value), F.lit(JOINED_LIMIT)
+    for alphabet, (short, medium, long) in reversed(LIMITS):
+        own = F.when(size < 32, short).when(size < 40, medium).otherwise(long)
+        limit = F.when(value.rlike(alphabet), own).otherwise(limit)
     return F.when(allowed, False).otherwise(window_entropy(value) > limit)
 
 
+def _random(value: Column) -> Column:
+    """Whether a candidate, or a long run of letters and digits in it, is random."""
+    runs = F.regexp_extract_all(value, F.lit(r"[A-Za-z0-9]{24,}"), F.lit(0))
+    return F.exists(F.array_distinct(F.concat(F.array(value), runs)), _exceeds)
+
+
 def _holding(matches: Column, holds: Callable[[Column], Column]) -> Column:
     return F.filter(matches, lambda m: holds(m["value"]))
 

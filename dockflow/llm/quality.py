@@ -94,8 +94,12 @@ def judge(spark: SparkSession, docs: DataFrame, max_rate: float = 0.6, id: str =
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= max_rate)))
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
-    """The documents that ``judge`` keeps, with all their columns."""
-    rejected = (judge(spark, docs, **options).where("not kept").select(F.col("doc_id").alias("rejected_doc_id"))
-                .distinct())
-    return docs.join(rejected, docs[options.get("id", "doc_id")].eqNullSafe(rejected["rejected_doc_id"]), "left_anti")
+def keep_good(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text: str = "text", host: str = "source",
+              **options) -> DataFrame:
+    """The documents that ``judge`` keeps, with all their columns; rows that share an id are judged one by one."""
+    row = F.struct(F.col(id).alias("id"), F.col(host).alias("host"),
+                   F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("digest"))
+    rows = docs.select(row.alias("row"), F.col(text).alias("text"), F.col(host).alias("host"))
+    rejected = (judge(spark, rows, id="row", text="text", host="host", **options).where("not kept")
+                .select(F.col("doc_id").alias("rejected_row")).distinct())
+    return docs.join(rejected, row == F.col("rejected_row"), "left_anti")

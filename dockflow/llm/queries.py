@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import (byte_bpe, chunk_dedup, exact_dedup, jaccard_join, packing, quality, repeated_strings,
-                          secret_scan, url_filter)
-from dockflow.llm.tables import read
+from dockflow.llm import (byte_bpe, chunk_dedup, clustering, divergence, exact_dedup, jaccard_join, main_text,
+                          packing, quality, repeated_strings, secret_scan, url_filter)
+from dockflow.llm.tables import Workspace, read
 
 #: The longest of these that fits a page decides on it.
 URL_RULES = [
@@ -102,3 +102,27 @@ def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     removed = _lengths("spans")
     return found.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ from each other, and by which terms each stands out."""
+    return divergence.audit(spark, read(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, with the spread of the clusters: 40 centroids, moved five times."""
+    vectors = clustering.whole_components(read(spark, folder, "embeddings"), size=64, scale=256)
+    order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = clustering.assign(spark, vectors, k=40, rounds=5, order=order)
+    found = Workspace(spark, "vector_clusters").keep(
+        found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid"), "found")
+    spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = spread.agg(F.sum("cluster_inertia").alias("inertia"))
+    return found.join(F.broadcast(spread), "cluster").join(F.broadcast(total)).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page."""
+    pages = read(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract(spark, pages).withColumn("n_chars", F.length("text").cast("long"))

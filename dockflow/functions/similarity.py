@@ -6,13 +6,12 @@ characters in matching blocks, found by taking the longest common block
 both sides.  No character is treated as junk.  The first argument is the
 candidate, the second the probe: the measure is not symmetric.
 
-This is the only string score computed in Python; callers first prune pairs
-with :func:`length_band`, which no pair reaching the cutoff can violate.
+This is the only string score computed in Python; callers choose the pairs
+with ``ngram_index``, which misses none that reaches the cutoff.
 """
 
 from __future__ import annotations
 
-import math
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -44,16 +43,3 @@ def similarity(candidate: pd.Series, probe: pd.Series, cutoff: pd.Series) -> pd.
     out = [None if (a is None or b is None) else ratio_at_least(a, b, float(c))
            for a, b, c in zip(candidate, probe, cutoff)]
     return pd.Series(out, dtype="float64")
-
-
-def length_band(length: int, cutoff: float) -> tuple[int, int]:
-    """Candidate lengths that can reach ``cutoff`` against a probe of ``length``.
-
-    M <= min(la, lb), so 2M/T >= cutoff needs 2 min(la, lb) >= cutoff (la + lb):
-    the band is [length * c / (2 - c), length * (2 - c) / c].
-    """
-    if length == 0:
-        return 0, 0
-    low = math.ceil(length * cutoff / (2 - cutoff) - 1e-9)
-    high = math.floor(length * (2 - cutoff) / cutoff + 1e-9)
-    return low, high

@@ -83,7 +83,8 @@ def resolve_nok(spark: SparkSession, notes: DataFrame, ids: DataFrame, actor: st
     """Move selected NOK notes to OK: new note table, audit rows and outbox notifications."""
     new, audit, before = CH.resolve_nok(notes, ids, actor, at, batch_id)
     sent = CH.transition_notifications(before, actor, at).withColumn(
-        "event_key", CH.event_key(F.lit(batch_id), F.col("id_bl"), F.lit(CH.NOK_TO_OK)))
+        "event_key", CH.event_key(F.lit(batch_id), F.col("id_bl"), F.lit(CH.NOK_TO_OK))).withColumn(
+        "id", F.xxhash64("event_key"))
     return _finish(spark, new_run_dir(spark, "resolve_nok"), journals, new, before, audit, notifications=sent)
 
 

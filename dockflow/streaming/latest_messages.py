@@ -1,65 +1,46 @@
 """Structured Streaming jobs over arriving EDI messages.
 
 ``LatestMessageTable`` keeps the latest purchase message per reference as
-messages land in a folder.  Each micro-batch is folded into the table with
-``foreachBatch``: the batch is reduced to its latest version per reference,
-combined with the current snapshot by the same grouped ``max`` (greatest
-issue time, NULL lowest, then greatest recid) and written as a new snapshot
-named by the batch id.  So
+messages land in a folder.  The latest version of every reference is the state
+of a streaming aggregation, the same grouped ``max`` as in the batch job, kept
+in RocksDB on the executors and in the stream's checkpoint.  A micro-batch
+gives the references that it brought messages of, and only these are written:
 
 * a late message never displaces a newer one, whatever the arrival order;
 * there is no watermark: arbitrarily late messages still count;
-* progress lives in the stream checkpoint, so a stopped job restarts where it
-  stopped, and a batch that is run again finds its committed snapshot, which
-  makes the sink idempotent;
+* a stopped job restarts where it stopped, and a batch that is run again finds
+  what it has written and writes nothing;
 * ``availableNow`` processes everything that has landed, then stops.
 
-``AdviceSync`` runs the rest of the daily synchronisation on each new
-snapshot: new parties, purchase advices from the latest messages, the advice
-merge, and the reconciliation flags.  Each of its tables has committed batches
-of its own, so a job that stopped between two tables goes on with the second.
+``AdviceSync`` runs the rest of the daily synchronisation for the references of
+each batch: new parties, their purchase advices, and the flags of their notes.
+It writes the rows that change, and a job that stopped between two tables goes
+on with the second.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockflow import schemas
 from dockflow.operators import erp as E
 from dockflow.operators import reconcile as R
 from dockflow.session import ensure_utc, new_run_dir
 from dockflow.sources.tables import Tables
+from dockflow.streaming.changes import ChangedRows
 
-_SNAPSHOT_DIGITS = 12
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(batch id, folder) of every committed snapshot under ``root``, in batch order."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not status.isDirectory() or "-" not in name:
-            continue
-        batch, _ = name.split("-", 1)
-        folder = status.getPath().toString()
-        success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")
-        if batch.isdigit() and fs.exists(success):
-            found.append((int(batch), folder))
-    return sorted(found)
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+LATEST = T.StructType([
+    T.StructField("numero_bl", T.StringType()), T.StructField("recid", T.LongType()),
+    T.StructField("issuedatetime", T.TimestampType()), T.StructField("integrationdate", T.DateType()),
+    T.StructField("statut_edi", T.StringType())])
+#: The tables that follow the messages, with their keys.
+_KEYS = {"base_tiers": ["name"], "base_desadv": ["numero_bl", "sens"], "suivi_bl": ["id_bl"]}
 
 
 def message_stream(spark: SparkSession, source: str, base_path: str | None = None,
@@ -78,39 +59,28 @@ class LatestMessageTable:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def current(self) -> DataFrame | None:
-        batches = committed_batches(self.spark, self.root)
-        if not batches:
-            return None
-        return self.spark.read.parquet(batches[-1][1])
-
-    def fold(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Fold one micro-batch into a new snapshot; a committed batch keeps the one it has."""
-        committed = dict(committed_batches(self.spark, self.root))
-        if batch_id in committed:
-            return self.spark.read.parquet(committed[batch_id])
-        latest = E.latest_edi_message(batch)
-        previous = self.current()
-        combined = latest if previous is None else previous.select(*latest.columns).unionByName(latest)
-        snapshot = E.latest_per_reference(combined)
-        folder = f"{self.root}/{batch_id:0{_SNAPSHOT_DIGITS}d}-{uuid.uuid4().hex}"
-        snapshot.write.mode("errorifexists").parquet(folder)
-        return self.spark.read.parquet(folder)
-
-    def run(self, source: str, checkpoint: str, base_path: str | None = None,
-            max_files_per_trigger: int | None = None, on_snapshot=None) -> None:
-        """Process everything that has landed at ``source``, then stop."""
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            snapshot = self.fold(batch, batch_id)
-            if on_snapshot is not None:
-                on_snapshot(snapshot, batch_id)
-
-        query = (message_stream(self.spark, source, base_path, max_files_per_trigger).writeStream
-                 .foreachBatch(handle).option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        self.rows = ChangedRows(spark, root.rstrip("/"), LATEST, ["numero_bl"])
+
+    def current(self) -> DataFrame:
+        return self.rows.current()
+
+    def run(self, source: str, checkpoint: str, base_path: str | None = None, max_files_per_trigger: int | None = None,
+            on_changes: Callable[[DataFrame, int], None] | None = None) -> None:
+        """Process everything that has landed at ``source``, then stop.
+
+        ``on_changes`` gets the latest messages of each batch's references, and the batch's number.
+        """
+        def handle(latest: DataFrame, batch_id: int) -> None:
+            if self.rows.has(batch_id):
+                latest.write.format("noop").mode("overwrite").save()  # the state has to take in the batch all the same
+            self.rows.add(latest, batch_id)
+            if on_changes is not None:
+                on_changes(self.rows.of_batch(batch_id), batch_id)
+
+        self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
+        messages = message_stream(self.spark, source, base_path, max_files_per_trigger)
+        (E.latest_edi_message(messages).writeStream.outputMode("update").foreachBatch(handle)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
 def stream_latest_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,49 +94,52 @@ def stream_latest_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     source = f"{sf_dir.rstrip('/')}/siledimessage*.parquet"
     for _ in range(2):
         table.run(source, f"{folder}/checkpoint", base_path=sf_dir)
-    current = table.current()
-    if current is None:
-        return spark.createDataFrame([], "numero_bl string, recid bigint, issuedatetime timestamp, "
-                                         "integrationdate date, statut_edi string")
-    return current
+    return table.current()
 
 
 class AdviceSync:
-    """Keeps parties, advices and reconciliation flags current from a latest-message table.
+    """Keeps parties, advices and reconciliation flags current from the changes of a latest-message table.
 
     ``erp`` holds the item lines and orders and ``tables`` the parties,
-    advices and notes to start from, by table name.  Each new latest-message
-    snapshot gives the advices, which are merged into the current advice table
-    (status refreshed, new numbers inserted) and used to flag newly reconciled
-    notes.  Every state is a new folder named by batch.
+    advices and notes to start from, by table name.
     """
 
     def __init__(self, spark: SparkSession, root: str, erp: dict[str, DataFrame], tables: dict[str, DataFrame],
                  run_time: datetime):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.erp, self.tables = erp, tables
-        self.run_time = run_time
+        self.erp, self.run_time = erp, run_time
+        self.tables = {name: ChangedRows(spark, f"{root.rstrip('/')}/{name}", table.schema, _KEYS[name], table)
+                       for name, table in tables.items()}
 
     def current(self, name: str) -> DataFrame:
-        """Table ``name`` after the last committed batch."""
-        batches = committed_batches(self.spark, f"{self.root}/{name}")
-        return self.spark.read.parquet(batches[-1][1]) if batches else self.tables[name]
-
-    def _advance(self, name: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Merge a batch into table ``name``, unless that is committed already."""
-        if batch_id not in dict(committed_batches(self.spark, f"{self.root}/{name}")):
-            merge(self.current(name)).select(*self.tables[name].columns).write.mode("errorifexists").parquet(
-                f"{self.root}/{name}/{batch_id:0{_SNAPSHOT_DIGITS}d}-{uuid.uuid4().hex}")
-        return self.current(name)
-
-    def on_snapshot(self, latest: DataFrame, batch_id: int) -> None:
-        erp = self.erp
+        """Table ``name`` after the last batch."""
+        return self.tables[name].current()
+
+    def _advance(self, name: str, batch_id: int, changes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of table ``name`` that a batch changes, computed and written unless they are already."""
+        table = self.tables[name]
+        if not table.has(batch_id):
+            table.add(changes(table.current()), batch_id)
+        return table.of_batch(batch_id)
+
+    def on_changes(self, latest: DataFrame, batch_id: int) -> None:
+        """Follow the latest messages of some references."""
+        lines = self.erp["siledi_item_line"].join(latest.select(F.col("recid").alias("documentref")), "documentref",
+                                                  "left_semi")
+        advices = E.advices_from_latest(latest, lines, self.erp["purch_table"])
+
+        def changed_advices(known: DataFrame) -> DataFrame:
+            known = known.join(advices.select("numero_bl"), "numero_bl", "left_semi")
+            return R.merge_advices(known, advices).drop("action").exceptAll(known)
+
+        def flagged(notes: DataFrame, having: DataFrame) -> DataFrame:
+            return R.mark_reconciled(notes, having, self.run_time).where("newly_flagged")
+
         self._advance("base_tiers", batch_id, lambda parties: R.merge_parties(
-            parties, E.erp_suppliers(erp["purch_table"]), E.erp_customers(erp["sales_table"])))
-        advices = self._advance("base_desadv", batch_id, lambda known: R.merge_advices(
-            known, E.advices_from_latest(latest, erp["siledi_item_line"], erp["purch_table"])))
-        self._advance("suivi_bl", batch_id, lambda notes: R.mark_reconciled(notes, advices, self.run_time))
+            parties, E.erp_suppliers(self.erp["purch_table"]), E.erp_customers(self.erp["sales_table"])).where("inserted"))
+        # Advices that were there before the first message flag notes as well.
+        self._advance("suivi_bl", -1, lambda notes: flagged(notes, self.tables["base_desadv"].base))
+        changed = self._advance("base_desadv", batch_id, changed_advices)
+        self._advance("suivi_bl", batch_id, lambda notes: flagged(notes, changed))
 
 
 def stream_advice_sync(spark: SparkSession, sf_dir: str, run_time: datetime = datetime(2026, 7, 15, 5, 30)
@@ -180,5 +153,5 @@ def stream_advice_sync(spark: SparkSession, sf_dir: str, run_time: datetime = da
             "base_tiers", "base_desadv", "suivi_bl")}, run_time)
     table = LatestMessageTable(spark, f"{folder}/latest")
     table.run(f"{sf_dir.rstrip('/')}/siledimessage*.parquet", f"{folder}/checkpoint", base_path=sf_dir,
-              on_snapshot=sync.on_snapshot)
+              on_changes=sync.on_changes)
     return sync.current("base_desadv")

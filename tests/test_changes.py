@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow import schemas
+from dockflow.operators import erp as E
+from dockflow.operators import reconcile as R
 from dockflow.plans import changes as J
 from dockflow.session import new_run_dir
 from dockflow.sources.tables import Tables
@@ -106,10 +108,10 @@ def test_stopped_advice_stream_goes_on_where_it_stopped(spark, data_dir):
     class Stopped(AdviceSync):
         """Fails before the advices are merged."""
 
-        def _advance(self, name, batch_id, merge):
+        def _advance(self, name, batch_id, changes):
             if name == "base_desadv":
                 raise InterruptedError
-            return super()._advance(name, batch_id, merge)
+            return super()._advance(name, batch_id, changes)
 
     def sync(kind, name):
         return kind(spark, f"{work}/{name}", {n: getattr(tables, n) for n in ("siledi_item_line", "purch_table",
@@ -118,7 +120,7 @@ def test_stopped_advice_stream_goes_on_where_it_stopped(spark, data_dir):
 
     def run(name, job):
         LatestMessageTable(spark, f"{work}/{name}_latest").run(f"{work}/landing", f"{work}/{name}_checkpoint",
-                                                               on_snapshot=job.on_snapshot)
+                                                               on_changes=job.on_changes)
 
     with pytest.raises(Exception, match="InterruptedError"):
         run("stopped", sync(Stopped, "stopped"))
@@ -128,3 +130,32 @@ def test_stopped_advice_stream_goes_on_where_it_stopped(spark, data_dir):
         found = sync(AdviceSync, "stopped").current(name)
         assert_same_rows(found.collect(), sync(AdviceSync, "whole").current(name).collect(), name)
         assert found.exceptAll(getattr(tables, name)).take(1)
+
+
+def test_a_small_batch_writes_only_what_it_changes(spark, data_dir):
+    tables = Tables(spark, f"{data_dir}/sf0.001")
+    work = new_run_dir(spark, "changes-test")
+    messages = tables.siledimessage.where("messagetype = 'DespatchAdvice-Purchase' AND documentreference1 > ''")
+    late = messages.where("messagestate = '2'").orderBy("recid").limit(1).withColumns(
+        {"recid": F.lit(10 ** 9), "issuedatetime": F.lit(datetime(2026, 7, 15)), "messagestate": F.lit("3")})
+    number = late.first().documentreference1
+    lines = tables.siledi_item_line.unionByName(
+        tables.siledi_item_line.where("purchordernum LIKE 'CO%'").limit(1).withColumn("documentref", F.lit(10 ** 9)))
+    sync = AdviceSync(spark, f"{work}/state", {"siledi_item_line": lines, "purch_table": tables.purch_table,
+                                               "sales_table": tables.sales_table},
+                      {n: getattr(tables, n) for n in ("base_tiers", "base_desadv", "suivi_bl")}, AT)
+    latest = LatestMessageTable(spark, f"{work}/latest")
+    for landing in (messages, late):
+        landing.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        latest.run(f"{work}/landing", f"{work}/checkpoint", on_changes=sync.on_changes)
+    assert [(r.numero_bl, r.recid, r.statut_edi) for r in latest.rows.of_batch(1).collect()] == [
+        (number, 10 ** 9, "EDI NOK")]
+    assert {r.numero_bl for r in sync.tables["base_desadv"].of_batch(1).collect()} <= {number}
+    assert sync.tables["base_tiers"].of_batch(1).isEmpty() and sync.tables["suivi_bl"].of_batch(1).count() <= 1
+    assert latest.current().where(F.col("numero_bl") == number).first().statut_edi == "EDI NOK"
+
+    whole = messages.unionByName(late)
+    advices = R.merge_advices(tables.base_desadv, E.erp_advices(whole, lines, tables.purch_table)).drop("action")
+    assert_same_rows(sync.current("base_desadv").collect(), advices.collect(), "advices")
+    notes = R.mark_reconciled(tables.suivi_bl, advices, AT).drop("newly_flagged")
+    assert_same_rows(sync.current("suivi_bl").collect(), notes.collect(), "notes")

@@ -251,61 +251,3 @@ def audit_from_note_stamps(notes: DataFrame) -> DataFrame:
             F.col(who).alias("modifie_par"), F.col(when).alias("modifie_le"))
         rows.append(part)
     return rows[0].unionByName(rows[1]).unionByName(rows[2])
-
-
-# ---------------------------------------------------------------------------
-# Constraints
-# ---------------------------------------------------------------------------
-
-ROLES = ["LOG", "APPROS", "ADV", "FINANCE", "ADMIN_METIER"]
-PARTY_TYPES = ["FOURNISSEUR", "CLIENT"]
-
-
-def _violations(df: DataFrame, table: str, rule: str, key: Column) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key.cast("string").alias("row_key"))
-
-
-def _dupes(df: DataFrame, table: str, rule: str, key: Column) -> DataFrame:
-    k = df.select(key.alias("_k")).where(F.col("_k").isNotNull())
-    return _violations(k.groupBy("_k").count().where(F.col("count") > 1), table, rule, F.col("_k"))
-
-
-def _pair(a: str, b: str) -> Column:
-    return F.concat_ws("|", F.coalesce(F.col(a), F.lit("")), F.coalesce(F.col(b), F.lit("")))
-
-
-def constraint_violations(notes: DataFrame, pages: DataFrame, parties: DataFrame, advices: DataFrame,
-                          portfolios: DataFrame, roles: DataFrame) -> DataFrame:
-    """Rows breaking the operational schema's key, uniqueness, not-null, enumeration or reference rules.
-
-    Uniqueness is a grouped count; references are anti joins; everything is
-    unioned as (table, rule, key).
-    """
-    parts = [
-        _violations(notes.where(F.col("id_bl").isNull()), "suivi_bl", "not_null", F.lit("id_bl")),
-        _dupes(notes, "suivi_bl", "primary_key", F.col("id_bl")),
-        _violations(notes.where(F.col("numero_bl").isNull()), "suivi_bl", "not_null", F.col("id_bl")),
-        _dupes(notes, "suivi_bl", "unique", F.upper("numero_bl")),
-        _dupes(pages, "pieces_jointes_bl", "primary_key", F.col("id_photo")),
-        _violations(pages.join(notes.select("id_bl"), "id_bl", "left_anti"), "pieces_jointes_bl", "foreign_key",
-                    F.col("id_photo")),
-        _dupes(parties, "base_tiers", "primary_key", F.col("name")),
-        _violations(parties.where(~F.coalesce(F.col("type_tiers").isin(PARTY_TYPES), F.lit(False))), "base_tiers",
-                    "enum", F.col("name")),
-        _dupes(advices, "base_desadv", "primary_key", _pair("numero_bl", "sens")),
-        _violations(advices.where(~F.coalesce(F.col("sens").isin("ACHAT", "VENTE"), F.lit(False))), "base_desadv",
-                    "enum", _pair("numero_bl", "sens")),
-        _violations(advices.where(F.col("nom_fournisseur").isNull()), "base_desadv", "not_null",
-                    _pair("numero_bl", "sens")),
-        _dupes(portfolios, "portefeuilles", "primary_key", _pair("code_gestionnaire", "nom_fournisseur")),
-        _violations(portfolios.join(parties.select(F.col("name").alias("nom_fournisseur")), "nom_fournisseur",
-                                    "left_anti"), "portefeuilles", "foreign_key",
-                    _pair("code_gestionnaire", "nom_fournisseur")),
-        _dupes(roles, "roles_utilisateurs", "primary_key", _pair("utilisateur", "role")),
-        _violations(roles.where(~F.coalesce(F.col("role").isin(ROLES), F.lit(False))), "roles_utilisateurs", "enum",
-                    _pair("utilisateur", "role")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()

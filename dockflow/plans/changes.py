@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from dockflow import schemas
 from dockflow.operators import access as AC
 from dockflow.operators import changes as CH
+from dockflow.operators import constraints
 from dockflow.operators import intake as IN
 from dockflow.session import SITE_TIME_ZONE, materialize, new_run_dir
 
@@ -122,29 +123,31 @@ def seed_journal(spark: SparkSession, journal_path: str, table: DataFrame) -> No
 
 # --- master-table edits -----------------------------------------------------------
 
-def validate_portfolios(table: DataFrame, parties: DataFrame) -> DataFrame:
-    """Rows of a portfolio table breaking its rules (not NULL, manager non-empty, pair unique, known supplier)."""
-    bad_null = table.where(F.col("code_gestionnaire").isNull() | F.col("nom_fournisseur").isNull()
-                           | (F.col("code_gestionnaire") == "")).select(F.lit("not_null").alias("rule"),
-                                                                       "code_gestionnaire", "nom_fournisseur")
-    dup = (table.groupBy("code_gestionnaire", "nom_fournisseur").count().where(F.col("count") > 1)
-           .select(F.lit("unique").alias("rule"), "code_gestionnaire", "nom_fournisseur"))
-    fk = (table.where(F.col("nom_fournisseur").isNotNull())
-          .join(parties.select(F.col("name").alias("nom_fournisseur")), "nom_fournisseur", "left_anti")
-          .select(F.lit("foreign_key").alias("rule"), "code_gestionnaire", "nom_fournisseur"))
-    return bad_null.unionByName(dup).unionByName(fk)
+class BrokenRules(ValueError):
+    """An edit that would break rules; ``examples`` names some of the rows (table, rule, key)."""
 
+    def __init__(self, table: str, examples: list[tuple[str, str, str]]):
+        super().__init__(f"the edit of {table} breaks rules and nothing was written: "
+                         + "; ".join(f"{rule} in {name}: {key}" for name, rule, key in examples))
+        self.examples = examples
 
-def apply_portfolio_diff(spark: SparkSession, portfolios: DataFrame, diff: DataFrame, parties: DataFrame
-                         ) -> DataFrame:
-    """Apply a validated portfolio diff; nothing is written when any resulting row breaks a rule.
 
-    Returns the written table with the numbers of deletes and inserts on every row.
+def edit_table(spark: SparkSession, tables: dict[str, DataFrame], name: str, diff: DataFrame,
+               fixed: dict[str, object] | None = None) -> DataFrame:
+    """Apply a snapshot difference to master table ``name``, unless the result breaks a rule.
+
+    ``tables`` holds it and the tables that it refers to or that refer to it, so
+    that a row which others still name can't be deleted.  ``fixed`` columns take
+    the given values on inserted rows.  Returns the written table with the
+    numbers of deletes and inserts on every row.
     """
-    new = CH.apply_diff(portfolios, diff, ["code_gestionnaire", "nom_fournisseur"])
-    if validate_portfolios(new.select("code_gestionnaire", "nom_fournisseur"), parties).limit(1).count() > 0:
-        raise ValueError("the edited portfolio table breaks its constraints; nothing was written")
-    return CH.with_diff_counts(materialize(new, f"{new_run_dir(spark, 'apply_diff')}/portefeuilles"), diff)
+    new = CH.apply_diff(tables[name], diff, list(constraints.RULES[name].key), fixed)
+    checked = [name, *(other for other in constraints.referring_tables(name) if other in tables)]
+    broken = constraints.violations(tables | {name: new}, checked)
+    untouched = (F.col("table_name") != name) & (F.col("rule") != "foreign_key")  # an edit of another table can't matter
+    if examples := broken.where(~untouched).take(20):
+        raise BrokenRules(name, [tuple(row) for row in examples])
+    return CH.with_diff_counts(materialize(new, f"{new_run_dir(spark, 'edit_table')}/{name}"), diff)
 
 
 # --- schema upgrades ----------------------------------------------------------------

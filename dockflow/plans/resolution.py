@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockflow.functions import columns as C
 from dockflow.operators import access as AC
 from dockflow.operators import changes as CH
+from dockflow.operators import constraints
 from dockflow.operators import filters as flt
 from dockflow.operators import listings as L
 from dockflow.operators import extraction as X
@@ -100,8 +101,8 @@ def allowed_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows breaking the operational schema's rules."""
     t = _tables(spark, tables_dir)
-    return CH.constraint_violations(t.suivi_bl, t.pieces_jointes_bl, t.base_tiers, t.base_desadv, t.portefeuilles,
-                                    t.roles_utilisateurs)
+    return constraints.violations({name: getattr(t, name) for name in (
+        "suivi_bl", "pieces_jointes_bl", "base_tiers", "base_desadv", "portefeuilles", "roles_utilisateurs")})
 
 
 def extraction_requests(spark: SparkSession, tables_dir: str, as_of=REPORT_DAY) -> DataFrame:

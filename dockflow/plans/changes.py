@@ -26,11 +26,12 @@ from dockflow.operators import changes as CH
 from dockflow.operators import constraints
 from dockflow.operators import intake as IN
 from dockflow.session import SITE_TIME_ZONE, materialize, new_run_dir
+from dockflow.sources.monthly import MonthlyTable
 
 
 @dataclass(frozen=True)
 class ChangeResult:
-    """What a change job wrote under ``folder``, and what it added to the journals.
+    """What a change job wrote, and what it added to the journals.
 
     ``table`` is the whole new note table and ``changed`` its rows that the batch changed.
     """
@@ -43,50 +44,74 @@ class ChangeResult:
     folder: str = ""
 
 
-def _finish(spark: SparkSession, out: str, journals: str | None, new: DataFrame, changed_ids: DataFrame,
-            audit: DataFrame, **more: DataFrame) -> ChangeResult:
-    """Write the new note table, then append the audit rows and, if given, the notifications."""
+#: The note table, or the one kept under a folder that earlier changes wrote to.
+Notes = DataFrame | MonthlyTable
+
+
+def monthly_notes(spark: SparkSession, root: str, notes: DataFrame) -> MonthlyTable:
+    """A note table by month of reception, to pass to one change job after another."""
+    return MonthlyTable(spark, root, notes, ["id_bl"], "date_reception")
+
+
+def _start(spark: SparkSession, notes: Notes, job: str) -> tuple[str, MonthlyTable, DataFrame]:
+    out = new_run_dir(spark, job)
+    store = notes if isinstance(notes, MonthlyTable) else monthly_notes(spark, f"{out}/suivi_bl", notes)
+    return out, store, store.current()
+
+
+def _finish(spark: SparkSession, out: str, store: MonthlyTable, journals: str | None, new: DataFrame,
+            changed_ids: DataFrame, audit: DataFrame, **more: DataFrame) -> ChangeResult:
+    """Write the months of the changed notes, and append the audit rows and, if given, the notifications.
+
+    The journals come first, as they are computed from the notes before the
+    change; appending again after a stop adds nothing.
+    """
     journals = journals or f"{out}/journals"
-    table = materialize(new, f"{out}/suivi_bl")
+    changed_ids = materialize(changed_ids.select("id_bl").distinct(), f"{out}/changed")
     if "notifications" in more:
         more["notifications"] = append_journal(spark, f"{journals}/notifications", more["notifications"])
-    return ChangeResult(table, table.join(changed_ids.select("id_bl"), "id_bl", "left_semi"),
-                        append_journal(spark, f"{journals}/audit_bl", audit), folder=out, **more)
+    audit = append_journal(spark, f"{journals}/audit_bl", audit)
+    store.replace(new.join(changed_ids, "id_bl", "left_semi"))
+    table = store.current()
+    return ChangeResult(table, table.join(changed_ids, "id_bl", "left_semi"), audit, folder=out, **more)
 
 
-def patch_notes(spark: SparkSession, notes: DataFrame, patches: DataFrame, actor: str, at: datetime, batch_id: str,
+def patch_notes(spark: SparkSession, notes: Notes, patches: DataFrame, actor: str, at: datetime, batch_id: str,
                 journals: str | None = None) -> ChangeResult:
     """Apply field patches: new note table, MODIFICATION audit rows, rejected patches with reasons."""
-    out = new_run_dir(spark, "update_notes")
+    out, store, notes = _start(spark, notes, "update_notes")
     new, rejected = CH.update_notes(notes, patches, actor, at)
     rejected = materialize(rejected, f"{out}/rejected")
     accepted = patches.join(rejected.select("id_bl"), "id_bl", "left_anti")
-    return _finish(spark, out, journals, new, accepted, CH.audit_changes(notes, accepted, actor, at, batch_id),
+    return _finish(spark, out, store, journals, new, accepted, CH.audit_changes(notes, accepted, actor, at, batch_id),
                    rejected=rejected)
 
 
-def delete_notes(spark: SparkSession, notes: DataFrame, ids: DataFrame, actor: str, at: datetime, batch_id: str,
+def delete_notes(spark: SparkSession, notes: Notes, ids: DataFrame, actor: str, at: datetime, batch_id: str,
                  journals: str | None = None) -> ChangeResult:
     """Soft-delete a batch of notes: new note table and SUPPRESSION audit rows; pages are untouched."""
+    out, store, notes = _start(spark, notes, "soft_delete")
     new, audit = CH.soft_delete(notes, ids, actor, at, batch_id)
-    return _finish(spark, new_run_dir(spark, "soft_delete"), journals, new, ids, audit)
+    return _finish(spark, out, store, journals, new, ids, audit)
 
 
-def restore_notes(spark: SparkSession, notes: DataFrame, ids: DataFrame, actor: str, at: datetime, batch_id: str,
+def restore_notes(spark: SparkSession, notes: Notes, ids: DataFrame, actor: str, at: datetime, batch_id: str,
                   journals: str | None = None) -> ChangeResult:
     """Restore a batch of notes: new note table and RESTAURATION audit rows."""
+    out, store, notes = _start(spark, notes, "restore_notes")
     new, audit = CH.restore_notes(notes, ids, actor, at, batch_id)
-    return _finish(spark, new_run_dir(spark, "restore_notes"), journals, new, ids, audit)
+    return _finish(spark, out, store, journals, new, ids, audit)
 
 
-def resolve_nok(spark: SparkSession, notes: DataFrame, ids: DataFrame, actor: str, at: datetime, batch_id: str,
+def resolve_nok(spark: SparkSession, notes: Notes, ids: DataFrame, actor: str, at: datetime, batch_id: str,
                 journals: str | None = None) -> ChangeResult:
     """Move selected NOK notes to OK: new note table, audit rows and outbox notifications."""
+    out, store, notes = _start(spark, notes, "resolve_nok")
     new, audit, before = CH.resolve_nok(notes, ids, actor, at, batch_id)
     sent = CH.transition_notifications(before, actor, at).withColumn(
         "event_key", CH.event_key(F.lit(batch_id), F.col("id_bl"), F.lit(CH.NOK_TO_OK))).withColumn(
         "id", F.xxhash64("event_key"))
-    return _finish(spark, new_run_dir(spark, "resolve_nok"), journals, new, before, audit, notifications=sent)
+    return _finish(spark, out, store, journals, new, before, audit, notifications=sent)
 
 
 def changed_count(result: ChangeResult) -> DataFrame:

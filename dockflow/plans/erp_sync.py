@@ -29,6 +29,7 @@ from dockflow.operators import filters as flt
 from dockflow.operators import reconcile as R
 from dockflow.plans.reports import REPORT_DAY
 from dockflow.session import ensure_utc, materialize, new_run_dir
+from dockflow.sources.monthly import MonthlyTable
 from dockflow.sources.tables import Tables, read_table
 
 # Time of the standard daily run (05:30 in the site's morning, stated in UTC).
@@ -176,48 +177,64 @@ COUNTS = {
 }
 
 
-def write_merged(merged: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a merged table and read it back with its mark.
+#: By table: its key, and the day whose month a row is stored with.
+LAYOUT = {"base_tiers": (["name"], None), "base_desadv": (["numero_bl", "sens"], "integrationdate"),
+          "suivi_bl": (["id_bl"], "date_reception")}
 
-    The mark names the subfolder of a row, so the files hold the columns of
-    the table alone and marked rows are counted without reading the others.
-    """
-    return materialize(merged, f"{folder}/{name}", partition_by=[MARKS[name]])
 
+def write_merged(spark: SparkSession, table: DataFrame, merged: DataFrame, folder: str, name: str) -> DataFrame:
+    """Bring a merge into table ``name`` under ``folder`` by writing the months with rows that differ.
 
-def write_report(written: dict[str, DataFrame], folder: str) -> DataFrame:
+    The rows that the merge marks are written beside it, for the report.
+    """
+    marked = materialize(merged.where(f"coalesce(cast({MARKS[name]} as string), '') not in ('false', 'unchanged')"),
+                         f"{folder}/marked/{name}")
+    keys, day = LAYOUT[name]
+    store = MonthlyTable(spark, f"{folder}/{name}", table, keys, day)
+    rows = marked.select(*table.columns)
+    if name == "base_desadv":  # the marks don't tell whether a known advice has a new status
+        rows = rows.join(table.select(*keys, F.struct("statut_edi").alias("_old")), keys, "left").where(
+            ~F.struct("statut_edi").eqNullSafe(F.col("_old"))).select(*table.columns)
+    store.replace(rows)
+    return store.current()
+
+
+def write_report(spark: SparkSession, names: list[str], folder: str) -> DataFrame:
     """Write and return one row with what the merges of a run changed."""
     counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                    [df.agg(*[F.count_if(F.expr(condition)).alias(count) for count, condition in COUNTS[name].items()])
-                     for name, df in written.items()])
+                    [spark.read.parquet(f"{folder}/marked/{name}")
+                     .agg(*[F.count_if(F.expr(condition)).alias(count) for count, condition in COUNTS[name].items()])
+                     for name in names])
     return materialize(counts.agg(*[F.max(c).alias(c) for c in counts.columns]).coalesce(1), f"{folder}/report")
 
 
-def _merge_job(spark: SparkSession, job: str, name: str, merged: DataFrame) -> DataFrame:
+def _merge_job(spark: SparkSession, job: str, name: str, table: DataFrame, merged: DataFrame) -> DataFrame:
     folder = new_run_dir(spark, job)
-    written = write_merged(merged, folder, name)
-    write_report({name: written}, folder)
-    return written
+    write_merged(spark, table, merged, folder, name)
+    write_report(spark, [name], folder)
+    return merged
 
 
 def merge_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New party table with the missing ERP labels, marked as ``inserted``; table and counts are written."""
-    erp = read_erp(spark, tables_dir)
-    return _merge_job(spark, "merge_parties", "base_tiers", R.merge_parties(
-        Tables(spark, tables_dir).base_tiers, E.erp_suppliers(erp["purch_table"]), E.erp_customers(erp["sales_table"])))
+    erp, parties = read_erp(spark, tables_dir), Tables(spark, tables_dir).base_tiers
+    return _merge_job(spark, "merge_parties", "base_tiers", parties, R.merge_parties(
+        parties, E.erp_suppliers(erp["purch_table"]), E.erp_customers(erp["sales_table"])))
 
 
 def merge_advices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advice table with the ERP advices merged in and the action of each row; table and counts are written."""
-    return _merge_job(spark, "merge_advices", "base_desadv", R.merge_advices(
-        Tables(spark, tables_dir).base_desadv, erp_advices(spark, tables_dir)))
+    advices = Tables(spark, tables_dir).base_desadv
+    return _merge_job(spark, "merge_advices", "base_desadv", advices,
+                      R.merge_advices(advices, erp_advices(spark, tables_dir)))
 
 
 def mark_reconciled(spark: SparkSession, tables_dir: str, run_time: datetime = SYNC_RUN_TIME) -> DataFrame:
     """Flag notes that have an advice; the updated note table and the number of new flags are written."""
     t = Tables(spark, tables_dir)
     ensure_utc(spark)
-    flagged = _merge_job(spark, "mark_reconciled", "suivi_bl", R.mark_reconciled(t.suivi_bl, t.base_desadv, run_time))
+    flagged = _merge_job(spark, "mark_reconciled", "suivi_bl", t.suivi_bl,
+                         R.mark_reconciled(t.suivi_bl, t.base_desadv, run_time))
     return flagged.select("id_bl", "desadv_rapproche", "desadv_rapproche_le", "newly_flagged")
 
 
@@ -243,15 +260,14 @@ def run_sync(spark: SparkSession, erp: dict[str, DataFrame], parties: DataFrame,
     """
     staged = write_staging(spark, prepared_tables(erp), f"{folder}/staging", database)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        side_jobs = [pool.submit(write_merged, R.merge_parties(parties, staged["fournisseurs_erp"],
-                                                               staged["clients_erp"]), folder, "base_tiers"),
+        side_jobs = [pool.submit(write_merged, spark, parties, R.merge_parties(
+                         parties, staged["fournisseurs_erp"], staged["clients_erp"]), folder, "base_tiers"),
                      pool.submit(materialize, staging_counts(staged), f"{folder}/staging_report")]
-        new_advices = write_merged(R.merge_advices(advices, staged["desadv_achat_erp"]), folder, "base_desadv")
-        new_notes = write_merged(R.mark_reconciled(notes, new_advices, run_time), folder, "suivi_bl")
+        new_advices = write_merged(spark, advices, R.merge_advices(advices, staged["desadv_achat_erp"]), folder,
+                                   "base_desadv")
+        new_notes = write_merged(spark, notes, R.mark_reconciled(notes, new_advices, run_time), folder, "suivi_bl")
         new_parties = [job.result() for job in side_jobs][0]
-    written = {"base_tiers": new_parties, "base_desadv": new_advices, "suivi_bl": new_notes}
-    report = write_report(written, folder)
-    return SyncResult(*[df.drop(MARKS[name]) for name, df in written.items()], report, folder)
+    return SyncResult(new_parties, new_advices, new_notes, write_report(spark, list(MARKS), folder), folder)
 
 
 def sync_tables(spark: SparkSession, tables_dir: str, run_time: datetime = SYNC_RUN_TIME) -> SyncResult:

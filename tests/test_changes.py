@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -79,6 +80,32 @@ def test_only_failed_notes_are_resolved_and_announced_once(spark, notes):
     assert result.table.where("statut_bl is null").count() == 1
 
 
+def test_changes_write_only_the_months_that_they_touch(spark):
+    rows = [note(f"{month}-{i}", f"N{month}{i}") | {"date_reception": date(2026, month, 1 + i) if month else None}
+            for month in (0, 1, 2, 3) for i in range(3)]
+    base = spark.createDataFrame([tuple(r.values()) for r in rows], schemas.NOTES)
+    root = new_run_dir(spark, "changes-test")
+    store = J.monthly_notes(spark, root, base)
+    journals = new_run_dir(spark, "changes-test")
+
+    def written() -> set[str]:
+        return {os.path.join(at, name) for at, _, names in os.walk(f"{root.removeprefix('file:')}/rows")
+                for name in names if name.endswith(".parquet")}
+
+    J.delete_notes(spark, store, ids(spark, "2-0", "0-1"), "me", AT, "one", journals=journals)
+    first = written()
+    assert {path.split("month=")[1].split("/")[0] for path in first} == {"2026-02", "none"}
+    move = spark.createDataFrame([(f"2-{i}", date(2026, 3, 9), ["date_reception"]) for i in range(3)],
+                                 "id_bl string, date_reception date, set_fields array<string>")
+    J.patch_notes(spark, store, move, "me", AT, "two", journals=journals)  # leaves no note in February
+    assert first < written() and {path.split("month=")[1].split("/")[0] for path in written() - first} == {"2026-03"}
+    again = J.monthly_notes(spark, root, base).current()
+    assert again.columns == base.columns and again.count() == again.select("id_bl").distinct().count() == 12
+    assert {r.id_bl for r in again.where("est_supprime").collect()} == {"2-0", "0-1"}
+    assert again.where("date_reception = '2026-03-09'").count() == 3
+    assert J.delete_notes(spark, store, ids(spark, "unknown"), "me", AT, "three", journals=journals).table.count() == 12
+
+
 def test_intake_adds_new_rows_only(spark, notes):
     store = new_run_dir(spark, "changes-test")
     day = date(2026, 7, 15)

@@ -24,22 +24,22 @@ def ratio(candidate: str, probe: str) -> float:
     return SequenceMatcher(None, candidate, probe, autojunk=False).ratio()
 
 
-def ratio_at_least(candidate: str, probe: str, cutoff: float) -> float | None:
-    """The ratio when it can reach ``cutoff``, else None.
-
-    The multiset bound (``quick_ratio``, an upper bound of the ratio) is
-    checked first, so most pairs never run the block search.
-    """
-    m = SequenceMatcher(None, candidate, probe, autojunk=False)
-    if m.real_quick_ratio() < cutoff or m.quick_ratio() < cutoff:
-        return None
-    r = m.ratio()
-    return r if r >= cutoff else None
-
-
 @pandas_udf(DoubleType())
 def similarity(candidate: pd.Series, probe: pd.Series, cutoff: pd.Series) -> pd.Series:
-    """Column-wise :func:`ratio_at_least`; NULL when an input is NULL or the cutoff is out of reach."""
-    out = [None if (a is None or b is None) else ratio_at_least(a, b, float(c))
-           for a, b, c in zip(candidate, probe, cutoff)]
-    return pd.Series(out, dtype="float64")
+    """Column-wise :func:`ratio`; NULL when an input is NULL or the cutoff is out of reach.
+
+    Upper bounds of the ratio are checked first, so most pairs never run the
+    block search.  What is known of a probe is kept for the rows that follow.
+    """
+    matcher, last, found = SequenceMatcher(None, autojunk=False), None, []
+    for a, b, least in zip(candidate, probe, cutoff):
+        score = None
+        if a is not None and b is not None:
+            if b != last:
+                matcher.set_seq2(b)
+                last = b
+            matcher.set_seq1(a)
+            if matcher.real_quick_ratio() >= least and matcher.quick_ratio() >= least:
+                score = matcher.ratio()
+        found.append(score if score is not None and score >= least else None)
+    return pd.Series(found, dtype="float64")

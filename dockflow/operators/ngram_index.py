@@ -80,18 +80,19 @@ def similar_candidates(texts: DataFrame, text: str, index: tuple[DataFrame, Data
     postings, counts = index
     shortest = F.length(text) * (2 / (2 - cutoff))  # of both texts together
     usable = [size for size in SIZES if cutoff / 2 > (size - 1) * (1 - cutoff)]
-    lists = F.array(*(F.struct(F.lit(size).alias("size"), grams(text, size).alias("grams"),
-                               F.ceil(least_shared(shortest, cutoff, size) - 1e-9).alias("shared"))
-                      for size in usable))
-    rarest = (texts.select(text, F.explode(lists).alias("list")).where("list.shared > 0")
-              .select(text, "list.size", "list.shared", F.explode("list.grams").alias("gram"))
-              .join(counts, "gram", "left").groupBy(text, "size", "shared")
-              .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram"))).alias("grams"))
-              .withColumn("grams", F.slice("grams", 1, F.greatest(F.size("grams") - F.col("shared") + 1, F.lit(0))
-                                           .cast("int"))))
-    cost = F.aggregate("grams", F.lit(0).cast("long"), lambda sum_, gram: sum_ + gram["n"])
-    looked_up = (rarest.groupBy(text).agg(F.min_by("grams", F.struct(cost, "size")).alias("grams"))
-                 .select(text, F.explode(F.array_distinct("grams.gram")).alias("gram")))
+    counted = (texts.select(text, F.explode(F.concat(*(grams(text, size) for size in usable))).alias("gram"))
+               .join(counts, "gram", "left").groupBy(text)
+               .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram"))).alias("grams")))
+
+    def rarest(size: int) -> Column:
+        """How many names have the grams of this size that have to be looked up, and these grams."""
+        own = F.filter("grams", lambda gram: F.length(gram["gram"]) == size)
+        shared = F.ceil(least_shared(shortest, cutoff, size) - 1e-9)
+        chosen = F.slice(own, F.lit(1), F.greatest(F.size(own) - shared + 1, F.lit(0)).cast("int"))
+        cost = F.aggregate(chosen, F.lit(0).cast("long"), lambda total, gram: total + gram["n"])
+        return F.when(shared > 0, F.struct(cost.alias("cost"), F.array_distinct(chosen["gram"]).alias("grams")))
+
+    looked_up = counted.select(text, F.explode(F.array_min(F.array(*map(rarest, usable)))["grams"]).alias("gram"))
 
     def outside(a: str, b: str) -> Column:
         """Characters of ``a`` that ``b`` doesn't have."""
@@ -101,6 +102,7 @@ def similar_candidates(texts: DataFrame, text: str, index: tuple[DataFrame, Data
     most = F.least(own - outside(text, name), other - outside(name, text))  # characters that can match
     pairs = F.size(F.filter(grams(text, 2), lambda gram: F.col(name).contains(gram)))
     return (looked_up.join(postings, "gram").select(text, name).distinct()
+            .where(2 * F.least(own, other) >= cutoff * (own + other) - 1e-9)  # the cheapest bound first
             .where(2 * most >= cutoff * (own + other) - 1e-9)
             .where(pairs >= least_shared(own + other, cutoff, 2) - 1e-9))
 
@@ -108,11 +110,12 @@ def similar_candidates(texts: DataFrame, text: str, index: tuple[DataFrame, Data
 def most_similar(texts: DataFrame, text: str, index: tuple[DataFrame, DataFrame], name: str,
                  cutoff: float) -> DataFrame:
     """For each distinct text the most similar name of the index (ties to the greatest), if any reaches ``cutoff``."""
-    folder = new_run_dir(texts.sparkSession, "most_similar")
+    folder, cores = new_run_dir(texts.sparkSession, "most_similar"), texts.sparkSession.sparkContext.defaultParallelism
     rest, found = texts.select(text).where(F.length(text) > 0).distinct(), None
     for least in [*(c for c in CUTOFFS if c > cutoff), cutoff]:
-        scored = similar_candidates(rest, text, index, name, least).withColumn(
-            "ratio", similarity(F.col(name), F.col(text), F.lit(least))).where(F.col("ratio") >= least)
+        pairs = similar_candidates(rest, text, index, name, least).repartition(cores, text)  # scores take long
+        scored = pairs.withColumn("ratio", similarity(F.col(name), F.col(text), F.lit(least))).where(
+            F.col("ratio") >= least)
         best = materialize(scored.groupBy(text).agg(F.max(F.struct("ratio", name)).alias("best"))
                            .select(text, f"best.{name}", "best.ratio"), f"{folder}/{least}")
         found = best if found is None else found.unionByName(best)

@@ -67,13 +67,12 @@ def _finish(spark: SparkSession, out: str, store: MonthlyTable, journals: str |
     change; appending again after a stop adds nothing.
     """
     journals = journals or f"{out}/journals"
-    changed_ids = materialize(changed_ids.select("id_bl").distinct(), f"{out}/changed")
+    changed_ids = materialize(changed_ids.select("id_bl").distinct(), f"{out}/changed_ids")
     if "notifications" in more:
         more["notifications"] = append_journal(spark, f"{journals}/notifications", more["notifications"])
     audit = append_journal(spark, f"{journals}/audit_bl", audit)
-    store.replace(new.join(changed_ids, "id_bl", "left_semi"))
-    table = store.current()
-    return ChangeResult(table, table.join(changed_ids, "id_bl", "left_semi"), audit, folder=out, **more)
+    changed = materialize(new.join(changed_ids, "id_bl", "left_semi"), f"{out}/changed")
+    return ChangeResult(store.replace(changed), changed, audit, folder=out, **more)
 
 
 def patch_notes(spark: SparkSession, notes: Notes, patches: DataFrame, actor: str, at: datetime, batch_id: str,

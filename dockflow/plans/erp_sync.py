@@ -182,10 +182,11 @@ LAYOUT = {"base_tiers": (["name"], None), "base_desadv": (["numero_bl", "sens"],
           "suivi_bl": (["id_bl"], "date_reception")}
 
 
-def write_merged(spark: SparkSession, table: DataFrame, merged: DataFrame, folder: str, name: str) -> DataFrame:
+def write_merged(spark: SparkSession, table: DataFrame, merged: DataFrame, folder: str,
+                 name: str) -> tuple[DataFrame, DataFrame]:
     """Bring a merge into table ``name`` under ``folder`` by writing the months with rows that differ.
 
-    The rows that the merge marks are written beside it, for the report.
+    The rows that the merge marks are written beside it.  Returns the new table and these rows.
     """
     marked = materialize(merged.where(f"coalesce(cast({MARKS[name]} as string), '') not in ('false', 'unchanged')"),
                          f"{folder}/marked/{name}")
@@ -195,23 +196,21 @@ def write_merged(spark: SparkSession, table: DataFrame, merged: DataFrame, folde
     if name == "base_desadv":  # the marks don't tell whether a known advice has a new status
         rows = rows.join(table.select(*keys, F.struct("statut_edi").alias("_old")), keys, "left").where(
             ~F.struct("statut_edi").eqNullSafe(F.col("_old"))).select(*table.columns)
-    store.replace(rows)
-    return store.current()
+    return store.replace(rows), marked
 
 
-def write_report(spark: SparkSession, names: list[str], folder: str) -> DataFrame:
+def write_report(marked: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write and return one row with what the merges of a run changed."""
     counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                    [spark.read.parquet(f"{folder}/marked/{name}")
-                     .agg(*[F.count_if(F.expr(condition)).alias(count) for count, condition in COUNTS[name].items()])
-                     for name in names])
+                    [df.agg(*[F.count_if(F.expr(condition)).alias(count) for count, condition in COUNTS[name].items()])
+                     for name, df in marked.items()])
     return materialize(counts.agg(*[F.max(c).alias(c) for c in counts.columns]).coalesce(1), f"{folder}/report")
 
 
 def _merge_job(spark: SparkSession, job: str, name: str, table: DataFrame, merged: DataFrame) -> DataFrame:
     folder = new_run_dir(spark, job)
-    write_merged(spark, table, merged, folder, name)
-    write_report(spark, [name], folder)
+    _, marked = write_merged(spark, table, merged, folder, name)
+    write_report({name: marked}, folder)
     return merged
 
 
@@ -263,11 +262,13 @@ def run_sync(spark: SparkSession, erp: dict[str, DataFrame], parties: DataFrame,
         side_jobs = [pool.submit(write_merged, spark, parties, R.merge_parties(
                          parties, staged["fournisseurs_erp"], staged["clients_erp"]), folder, "base_tiers"),
                      pool.submit(materialize, staging_counts(staged), f"{folder}/staging_report")]
-        new_advices = write_merged(spark, advices, R.merge_advices(advices, staged["desadv_achat_erp"]), folder,
-                                   "base_desadv")
-        new_notes = write_merged(spark, notes, R.mark_reconciled(notes, new_advices, run_time), folder, "suivi_bl")
-        new_parties = [job.result() for job in side_jobs][0]
-    return SyncResult(new_parties, new_advices, new_notes, write_report(spark, list(MARKS), folder), folder)
+        new_advices, merged = write_merged(spark, advices, R.merge_advices(advices, staged["desadv_achat_erp"]), folder,
+                                           "base_desadv")
+        new_notes, flagged = write_merged(spark, notes, R.mark_reconciled(notes, new_advices, run_time), folder,
+                                          "suivi_bl")
+        new_parties, added = [job.result() for job in side_jobs][0]
+    report = write_report({"base_tiers": added, "base_desadv": merged, "suivi_bl": flagged}, folder)
+    return SyncResult(new_parties, new_advices, new_notes, report, folder)
 
 
 def sync_tables(spark: SparkSession, tables_dir: str, run_time: datetime = SYNC_RUN_TIME) -> SyncResult:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.session import materialize
 from dockflow.sources.tables import read_or_empty
 
 _MONTHS = "month string, version string, number long"
@@ -39,7 +38,9 @@ class MonthlyTable:
 
     def current(self) -> DataFrame:
         """The table as it is now."""
-        months = self.months()
+        return self._with(self.months())
+
+    def _with(self, months: dict[str, tuple[int, str]]) -> DataFrame:
         if not months:
             return self.base
         parts = [f"{month}/{version}" for month, (_, version) in months.items()]
@@ -47,17 +48,22 @@ class MonthlyTable:
             F.concat_ws("/", "month", "version").isin(parts)).select(*self.base.columns)
         return self.base.where(~self._month().isin(list(months))).unionByName(written)
 
-    def replace(self, rows: DataFrame) -> list[str]:
-        """Put in new states of some rows, or new rows; returns the months that were written."""
-        version, before, now = uuid.uuid4().hex, self.months(), self.current()
-        rows = materialize(rows.select(*self.base.columns), f"{self.root}/changes/{version}")
-        moved = now.join(rows.select(*self.keys), self.keys, "left_semi").select(self._month().alias("month"))
-        months = sorted(row.month for row in rows.select(self._month().alias("month")).union(moved).distinct().collect())
-        if months:
-            others = now.where(self._month().isin(months)).join(rows.select(*self.keys), self.keys, "left_anti")
-            (others.select(*rows.columns).unionByName(rows).withColumn("month", self._month()).hint("rebalance", "month")
-             .write.partitionBy("month").parquet(f"{self.root}/rows/version={version}"))
-            number = max((n for n, _ in before.values()), default=0) + 1
-            self.spark.createDataFrame([(month, version, number) for month in months], _MONTHS).coalesce(1).write.mode(
-                "append").parquet(f"{self.root}/months")
-        return months
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Put in new states of some rows, or new rows, and return the table as it is then.
+
+        ``rows`` is read several times and should be a written table.
+        """
+        version, before = uuid.uuid4().hex, self.months()
+        now, rows = self._with(before), rows.select(*self.base.columns)
+        moved = now.join(rows.select(*self.keys), self.keys, "left_semi")
+        months = sorted(row.month for row in
+                        rows.union(moved).select(self._month().alias("month")).distinct().collect())
+        if not months:
+            return now
+        others = now.where(self._month().isin(months)).join(rows.select(*self.keys), self.keys, "left_anti")
+        (others.select(*rows.columns).union(rows).withColumn("month", self._month()).hint("rebalance", "month")
+         .write.partitionBy("month").parquet(f"{self.root}/rows/version={version}"))
+        number = max((n for n, _ in before.values()), default=0) + 1
+        self.spark.createDataFrame([(month, version, number) for month in months], _MONTHS).coalesce(1).write.mode(
+            "append").parquet(f"{self.root}/months")
+        return self._with(before | {month: (number, version) for month in months})

@@ -4,7 +4,8 @@ The documents' ids form one long stream that is cut every ``length`` ids.  Two
 passes place every document in it.  The first encodes the documents once and
 notes where each starts within its partition.  Prefix sums over the
 partitions' totals, one number each, then give the global places, and the
-second pass cuts the documents at the sequences' boundaries.  A document that
+second pass cuts the documents at the sequences' boundaries.  Between the passes
+ids take two bytes where the vocabulary has no larger ones.  A document that
 crosses boundaries gives a record on each side.  Only the last sequence is
 shorter and needs padding.
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,18 +32,22 @@ _ROWS = 512
 def _encode(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_bpe.encoder(tokenizer), end_id.to_bytes(4, "little")
+        narrow = np.uint16 if max(encoder.largest_id, end_id) < 1 << 16 else np.uint32
         part, place = TaskContext.get().partitionId(), 0
         for batch in batches:
             for begin in range(0, len(batch), _ROWS):
                 rows = batch.slice(begin, _ROWS)
                 ids = [encoder.encode(text.as_py()) + end for text in rows.column("text")]
+                totals = [len(found) // 4 for found in ids]
                 starts = []
-                for found in ids:
+                for total in totals:
                     starts.append(place)
-                    place += len(found) // 4
+                    place += total
+                ids = [np.frombuffer(found, np.uint32).astype(narrow).tobytes() for found in ids]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(ids, pa.binary()), pa.array([part] * len(ids), pa.int64()),
-                     pa.array(starts, pa.int64())], ["doc_id", "ids", "part", "place"])
+                    [rows.column("doc_id"), pa.array(ids, pa.binary()), pa.array(totals, pa.int64()),
+                     pa.array([part] * len(ids), pa.int64()), pa.array(starts, pa.int64())],
+                    ["doc_id", "ids", "total", "part", "place"])
     return run
 
 
@@ -51,9 +57,10 @@ def _cut(length: int):
             for begin in range(0, len(batch), _ROWS):
                 rows = batch.slice(begin, _ROWS)
                 owner, pieces = [], []
-                for row, (ids, place) in enumerate(zip(rows.column("ids"), rows.column("place").to_pylist())):
-                    ids, start = ids.as_py(), 0
-                    total = len(ids) // 4
+                for row, (ids, total, place) in enumerate(zip(*(rows.column(c).to_pylist()
+                                                                for c in ("ids", "total", "place")))):
+                    width, start = len(ids) // total, 0
+                    ids = np.frombuffer(ids, f"<u{width}").astype("<u4").tobytes()
                     while start < total:
                         sequence, offset = divmod(place + start, length)
                         end = min(total, start + length - offset)
@@ -78,13 +85,13 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, length: int = 204
     work = Workspace(spark, "packing")
     docs = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
     key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
-    encoded = work.keep(docs.mapInArrow(_encode(tokenizer, end_id), f"{key}, ids binary, part long, place long"),
-                        "encoded")
+    encoded = work.keep(docs.mapInArrow(_encode(tokenizer, end_id),
+                                        f"{key}, ids binary, total long, part long, place long"), "encoded")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (encoded.groupBy("part").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("total"))
-              .select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")))
+    totals = (encoded.groupBy("part").agg(F.sum("total").alias("part_total"))
+              .select("part", F.coalesce(F.sum("part_total").over(before), F.lit(0)).alias("offset")))
     return (encoded.join(F.broadcast(totals), "part")
-            .select("doc_id", "ids", (F.col("offset") + F.col("place")).alias("place"))
+            .select("doc_id", "ids", "total", (F.col("offset") + F.col("place")).alias("place"))
             .mapInArrow(_cut(length), f"{key}, start long, length long, ids binary, doc_tokens long, sequence_id long, "
                                       "offset long"))
 

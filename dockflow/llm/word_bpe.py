@@ -54,6 +54,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._ids = _PieceIds(self._tokenizer)
+        self.largest_id = max(self._tokenizer.get_vocab(with_added_tokens=True).values())
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""

@@ -65,6 +65,34 @@ def search_notes(notes: DataFrame, criteria: NoteFilter, page: int = 1, page_siz
     return rows.join(F.broadcast(total), "_one").drop("_one")
 
 
+#: Positions in one folder of a stored search.
+RANGE_SIZE = 1_000_000
+
+
+def store_search(notes: DataFrame, criteria: NoteFilter, path: str, portfolios: DataFrame | None = None) -> DataFrame:
+    """All matches of a search, numbered in search order and written once for ``stored_page``.
+
+    Every folder holds a range of positions, sorted, so that any page reads the
+    part of one or two folders that it lies in.
+    """
+    scope = flt.filter_notes(notes, criteria, portfolios).select("id_bl", "numero_bl", "saisie_le", "nom_fournisseur")
+    placed = numbered(scope, search_order(), "place").withColumn(
+        "range", F.floor((F.col("place") - 1) / RANGE_SIZE).cast("long"))
+    return materialize(placed.repartitionByRange("place").sortWithinPartitions("range", "place"), path, ["range"])
+
+
+def stored_page(stored: DataFrame, page: int | None = 1, page_size: int = 50) -> DataFrame:
+    """A page of a stored search, with the columns of ``search_notes``; None asks for the last page."""
+    total = stored.count()
+    page_count = max(1, -(-total // page_size))
+    before = (max(1, page_count if page is None else page) - 1) * page_size
+    ranges = [before // RANGE_SIZE, (before + page_size - 1) // RANGE_SIZE]
+    return (stored.where(F.col("range").between(*ranges) & F.col("place").between(before + 1, before + page_size))
+            .select((F.col("place") - before).cast("int").alias("position"), "id_bl", "numero_bl", "saisie_le",
+                    "nom_fournisseur", F.lit(total).cast("long").alias("total"),
+                    F.lit(page_count).cast("int").alias("page_count")))
+
+
 def sort_listing(notes: DataFrame, column: str, descending: bool, previous: list[Column] | None = None
                  ) -> DataFrame:
     """Stable listing sort on ``column`` with NULLs last either way, then the previous order."""

@@ -16,6 +16,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +45,9 @@ class ChangeResult:
     folder: str = ""
 
 
+#: Rows of a batch whose keys are sent to every task that reads a journal.
+MOST_SENT_KEYS = 1_000_000
+
 #: The note table, or the one kept under a folder that earlier changes wrote to.
 Notes = DataFrame | MonthlyTable
 
@@ -127,19 +131,32 @@ def append_journal(spark: SparkSession, journal_path: str, rows: DataFrame, key:
 
     The anti join on the event key makes a replayed batch add nothing.
     Returns the rows actually appended by this call.
+
+    The keys of a small batch go to the journal, which is then only scanned.
+    A batch of more than ``MOST_SENT_KEYS`` rows is joined by a shuffle.
     """
     try:
-        existing = spark.read.parquet(journal_path).select(key).where(F.col(key).isNotNull())
-        fresh = rows.join(existing, key, "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        existing = spark.read.parquet(journal_path).select(key)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         fresh = rows
+    else:
+        rows = materialize(rows, f"{journal_path}_batches/{uuid.uuid4().hex}")
+        fresh = rows.join(known_keys(existing, rows, key), key, "left_anti")
     staged = materialize(fresh, f"{journal_path}_batches/{uuid.uuid4().hex}")
     staged.write.mode("append").parquet(journal_path)
     return staged
 
 
+def known_keys(journal: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The keys of ``rows``, a written table, that the journal has."""
+    keys = rows.select(key)
+    if rows.count() <= MOST_SENT_KEYS:
+        keys = F.broadcast(keys)
+    return journal.join(keys, key, "left_semi")
+
+
 def seed_journal(spark: SparkSession, journal_path: str, table: DataFrame) -> None:
     """Start a journal from an existing table (imported rows keep their ``id`` and get no event key)."""
     table.withColumn("event_key", F.lit(None).cast("string")).write.mode("errorifexists").parquet(journal_path)

@@ -19,7 +19,7 @@ from dockflow.operators import filters as flt
 from dockflow.operators import listings as L
 from dockflow.operators import reconcile as R
 from dockflow.operators.filters import AdviceFilter, DashboardFilter, DimensionRead, NoteFilter
-from dockflow.session import ensure_utc
+from dockflow.session import ensure_utc, new_run_dir
 from dockflow.sources.tables import Tables
 
 # Reporting day of the delivered extracts, used when the caller passes none.
@@ -136,6 +136,14 @@ def search_notes(spark: SparkSession, tables_dir: str, page: int = 2, page_size:
     return L.search_notes(t.suivi_bl, criteria, page, page_size)
 
 
+def last_search_page(spark: SparkSession, tables_dir: str, page_size: int = 50) -> DataFrame:
+    """The last page of the live NOK receptions: the search is stored once, and a page reads only its own range."""
+    t = _tables(spark, tables_dir)
+    criteria = NoteFilter(types=[C.RECEPTION], status=C.STATUS_NOK)
+    stored = L.store_search(t.suivi_bl, criteria, f"{new_run_dir(spark, 'stored_search')}/matches")
+    return L.stored_page(stored, None, page_size)
+
+
 def note_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every note with labels, marks and page counts."""
     t = _tables(spark, tables_dir)

@@ -11,6 +11,8 @@ from dockflow import schemas
 from dockflow.operators import changes as CH
 from dockflow.operators import erp as E
 from dockflow.operators import listings as L
+from dockflow.operators.filters import NoteFilter
+from dockflow.plans import changes as J
 from dockflow.plans import erp_sync
 from dockflow.session import new_run_dir
 from dockflow.sources.tables import Tables
@@ -97,3 +99,29 @@ def test_two_patches_cannot_take_one_number(spark):
     patches = spark.createDataFrame([("a", "n9", ["numero_bl"]), ("b", "N9", ["numero_bl"]), ("c", "n1", ["numero_bl"])],
                                     "id_bl string, numero_bl string, set_fields array<string>")
     assert {r.id_bl for r in CH.patch_clashes(notes, patches).collect()} == {"b", "c"}
+
+
+def test_stored_pages_equal_a_fresh_search(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(L, "RANGE_SIZE", 70)
+    notes = Tables(spark, f"{data_dir}/sf0.001").suivi_bl
+    stored = L.store_search(notes, NoteFilter(), f"{new_run_dir(spark, 'search-test')}/matches")
+    last = -(-stored.count() // 50)
+    assert last > 2
+    for asked, page in ((0, 1), (2, 2), (None, last), (last + 1, last + 1)):
+        assert_same_rows(L.stored_page(stored, asked).collect(), L.search_notes(notes, NoteFilter(), page).collect())
+    read = L.stored_page(stored, 2)
+    assert len({row.file for row in read.select(F.input_file_name().alias("file")).collect()}) <= 2
+    nothing = L.store_search(notes.limit(0), NoteFilter(), f"{new_run_dir(spark, 'search-test')}/matches")
+    assert L.stored_page(nothing, None).count() == 0
+
+
+def test_a_journal_is_not_shuffled_to_find_known_keys(spark, monkeypatch):
+    path = f"{new_run_dir(spark, 'journal-test')}/events"
+    events = spark.range(1000).selectExpr("cast(id as string) as event_key", "id")
+    assert J.append_journal(spark, path, events).count() == 1000
+    known, batch = spark.read.parquet(path), events.where("id > 990").union(events.selectExpr("'new'", "id").limit(1))
+    plan = J.known_keys(known, batch, "event_key")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    monkeypatch.setattr(J, "MOST_SENT_KEYS", 5)  # too many keys to send
+    assert [row.event_key for row in J.append_journal(spark, path, batch).collect()] == ["new"]
+    assert J.append_journal(spark, path, batch).count() == 0 and spark.read.parquet(path).count() == 1001

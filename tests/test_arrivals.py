@@ -55,6 +55,25 @@ def test_files_of_a_folder_become_pages_once(spark):
     assert found(batch) == found(stream) == expected | {("n1", b"4", 2)}
 
 
+def test_folders_are_listed_by_few_tasks(spark):
+    folder, context = tempfile.mkdtemp(prefix="scans-"), spark.sparkContext
+    for i in range(100):
+        _scan(folder, f"n{i}/a.jpg", b"1", 1000)
+
+    def most_tasks(load) -> int:
+        group = new_run_dir(spark, "pages-test")
+        context.setJobGroup(group, "pages")
+        load(PageTable(spark, f"{group}/pages"), f"{group}/checkpoint")
+        context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+        return max(info.numTasks for stage in stages if (info := tracker.getStageInfo(stage)))
+
+    most = 4 * context.defaultParallelism
+    assert most_tasks(lambda table, _: table.load_folder(folder)) <= most
+    assert most_tasks(lambda table, checkpoint: table.follow_folder(folder, checkpoint)) <= most
+
+
 def test_table_of_files_and_real_files_give_the_same_pages(spark, data_dir):
     files = Tables(spark, f"{data_dir}/sf0.001").fichiers_pages.limit(40).collect()
     folder = tempfile.mkdtemp(prefix="scans-")
